@@ -1,4 +1,4 @@
-"""Late rows: rows whose event time falls behind the latest event time seen before them."""
+"""Late rows: rows whose event time falls behind the event times seen before them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,28 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 20
 
 
+def with_prior_max(df: DataFrame, ts: str = "event_time", order: str = "row_seq", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``prior_max``: the largest ``ts`` among rows earlier in ``order`` (null for none).
+
+    A running maximum over the whole ingest order is a prefix maximum, computed
+    in blocks of ``block`` consecutive ``order`` values so that no task holds
+    more than one block: each block's own maximum is taken, the maxima of all
+    earlier blocks are combined over the small per-block table, and inside a
+    block a window adds the rows before each row. Rows with null ``ts`` are left out.
+    """
+    rows = df.where(F.col(ts).isNotNull()).withColumn("_block", F.floor(F.col(order) / block))
+    block_max = rows.groupBy("_block").agg(F.max(ts).alias("_bmax"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("_block", F.max("_bmax").over(before).alias("_carry"))
+    inside = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = rows.withColumn("_inner", F.max(ts).over(inside)).join(carried, "_block", "left")
+    return joined.withColumn("prior_max", F.greatest("_inner", "_carry")).drop("_block", "_inner", "_carry")
+
+
+def _minus_ms(col: str, delay_ms: int):
+    return F.col(col) - F.expr(f"INTERVAL {int(delay_ms)} MILLISECONDS")
+
+
 def late_rows(
     df: DataFrame,
     delay_ms: int = 5000,
@@ -17,31 +39,46 @@ def late_rows(
     key: str = "Tweet_Id",
     block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Rows with ``ts`` more than ``delay_ms`` behind the running maximum of earlier rows.
-
-    The running maximum over the whole ingest order is a prefix maximum. It is
-    computed in blocks of ``block`` consecutive ``order`` values, so no task
-    holds more than one block: each block's own maximum is taken, the maxima of
-    all earlier blocks are combined over the small per-block table, and inside
-    a block a window adds the rows before each row. Rows with null ``ts`` are
-    ignored.
+    """Rows with ``ts`` more than ``delay_ms`` behind the largest earlier ``ts``.
+
+    Returns (order, key, ts, prior_max, lateness_ms).
     """
-    rows = df.where(F.col(ts).isNotNull()).select(
-        order, key, ts, F.floor(F.col(order) / block).alias("_block")
-    )
-    block_max = rows.groupBy("_block").agg(F.max(ts).alias("_bmax"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_max.select("_block", F.max("_bmax").over(before).alias("_carry"))
-    inside = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = rows.withColumn("_inner", F.max(ts).over(inside)).join(carried, "_block", "left")
-    prior = F.greatest("_inner", "_carry")
-    late = with_prior.withColumn("prior_max", prior).where(
-        F.col(ts) < F.col("prior_max") - F.expr(f"INTERVAL {int(delay_ms)} MILLISECONDS")
-    )
-    return late.select(
-        order,
-        key,
-        ts,
-        "prior_max",
-        F.floor((F.unix_micros("prior_max") - F.unix_micros(ts)) / 1000).cast("bigint").alias("lateness_ms"),
-    )
+    prior = with_prior_max(df.select(order, key, ts), ts, order, block)
+    late = prior.where(F.col(ts) < _minus_ms("prior_max", delay_ms))
+    lateness = F.floor((F.unix_micros("prior_max") - F.unix_micros(ts)) / 1000).cast("bigint")
+    return late.select(order, key, ts, "prior_max", lateness.alias("lateness_ms"))
+
+
+def watermark_drops(
+    df: DataFrame,
+    delay_ms: int = 5000,
+    size: str = "1 hour",
+    ts: str = "event_time",
+    order: str = "row_seq",
+    key: str = "Tweet_Id",
+    batch_rows: int | None = None,
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Rows a watermarked windowed aggregation drops as late.
+
+    The watermark is the largest event time seen so far minus ``delay_ms``; a
+    row is dropped when its window has already closed, i.e. its window end is
+    at or before the watermark. With ``batch_rows`` unset the watermark moves
+    with every row, as in a record-at-a-time engine. With ``batch_rows`` the
+    input is read as micro-batches of that many consecutive positions and the
+    rule of Structured Streaming applies: late rows are filtered with the
+    watermark computed two batches earlier. Rows without an event time are
+    skipped first. Returns (order, key, ts, window_end, watermark).
+    """
+    base = df.select(order, key, ts).where(F.col(ts).isNotNull())
+    base = base.withColumn("window_end", F.window(ts, size).end)
+    if batch_rows is None:
+        marked = with_prior_max(base, ts, order, block).withColumn("watermark", _minus_ms("prior_max", delay_ms))
+    else:
+        batched = base.withColumn("_batch", F.floor(F.col(order) / batch_rows))
+        batch_max = batched.groupBy("_batch").agg(F.max(ts).alias("_max"))
+        two_before = Window.orderBy("_batch").rangeBetween(Window.unboundedPreceding, -2)
+        late_wm = batch_max.select("_batch", F.max("_max").over(two_before).alias("_seen"))
+        marked = batched.join(late_wm, "_batch").withColumn("watermark", _minus_ms("_seen", delay_ms))
+    dropped = marked.where(F.col("window_end") <= F.col("watermark"))
+    return dropped.select(order, key, ts, "window_end", "watermark")

@@ -12,6 +12,7 @@ from trendlens.functions import POST_COUNTERS
 from trendlens.operators import cleaning, profiling, trends
 from trendlens.plans.sql_parts import (
     CLEAN_POSTS,
+    DATETIME_REGEX,
     PARSED_DATETIME_UTC,
     POST_COLUMNS_SQL,
     POST_TIME_UTC,
@@ -156,3 +157,56 @@ EXACT_DISTINCT_USERS_PER_HOUR_SQL = f"""
 SELECT {hour_end('ts')} AS window_end, count(*) AS "rows", count(DISTINCT Username) AS approx_users
 FROM (SELECT Username, {POST_TIME_UTC} AS ts FROM posts) WHERE ts IS NOT NULL GROUP BY 1
 """
+
+
+def post_cleaning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop posts whose Datetime does not parse (offset optional), keep each id's first row, write the table."""
+    from trendlens.session import run_dir
+    from trendlens.sources.sinks import write_table
+
+    use_utc(spark)
+    out = f"{run_dir(spark, 'post_cleaning_job')}/clean"
+    write_table(cleaning.clean_posts(read_table(spark, folder, "posts"), require_offset=False), out)
+    return spark.read.parquet(out)
+
+
+POST_CLEANING_JOB_SQL = f"""
+SELECT * EXCLUDE (t) REPLACE (make_timestamp(epoch_us(event_time)) AS event_time),
+  make_timestamp(epoch_us(t)) AS post_time FROM (
+  SELECT *, CASE
+    WHEN regexp_full_match(Datetime, '{DATETIME_REGEX}') THEN try_strptime(Datetime, '%Y-%m-%d %H:%M:%S%z')
+    WHEN regexp_full_match(Datetime, '{DATETIME_REGEX[:-len("[+-][0-9]{2}:[0-9]{2}")]}')
+      THEN try_strptime(Datetime || '+00:00', '%Y-%m-%d %H:%M:%S%z') END AS t
+  FROM posts)
+WHERE t IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Tweet_Id ORDER BY row_seq) = 1
+"""
+
+# Author looked up by the lookup job, and how many of their first posts it returns.
+LOOKUP_USER = "daily_pulse_wire"
+LOOKUP_LIMIT = 5
+
+
+def user_post_lookup(posts: DataFrame, name: str = LOOKUP_USER, limit: int = LOOKUP_LIMIT) -> DataFrame:
+    """The first ``limit`` posts of one author in ingest order (exact, case-sensitive match)."""
+    from pyspark.sql import functions as F
+
+    from trendlens.operators.rankings import select_where
+
+    return select_where(posts, F.col("Username") == F.lit(name), limit)
+
+
+def user_post_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one author's first five posts as headed CSV and return the CSV read back."""
+    from trendlens.session import run_dir
+    from trendlens.sources.sinks import read_csv_table, write_csv
+
+    use_utc(spark)
+    out = f"{run_dir(spark, 'user_post_lookup_job')}/csv"
+    write_csv(user_post_lookup(read_table(spark, folder, "posts")).coalesce(1), out)
+    return read_csv_table(spark, out, POST_SCHEMA)
+
+
+USER_POST_LOOKUP_JOB_SQL = (
+    f"SELECT {POST_COLUMNS_SQL} FROM posts WHERE Username = '{LOOKUP_USER}' ORDER BY row_seq LIMIT {LOOKUP_LIMIT}"
+)

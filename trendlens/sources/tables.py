@@ -88,10 +88,23 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one stored table with its declared schema.
 
-    New files appearing under the table's location are picked up by later
+    A table stored as a folder is streamed as that folder; a table stored as a
+    single ``<name>.parquet`` file is streamed from its parent folder with a
+    file-name filter. New files appearing later are picked up by later
     triggers; ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
