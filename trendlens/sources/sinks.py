@@ -7,6 +7,8 @@ a lost executor or a replayed micro-batch never duplicates output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,22 +48,42 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def write_partitioned_json(df: DataFrame, path: str, by: list[str]) -> None:
+def write_partitioned_json(df: DataFrame, path: str, by: list[str], rebalance: bool = False) -> None:
     """Write JSON under ``by`` partition folders, replacing only the partitions present in ``df``.
 
-    Rows are rebalanced by the partition columns first, so each folder is
-    written by few tasks (few files) while adaptive execution still splits a
-    folder that holds a burst of rows.
+    With ``rebalance`` rows are first spread by the partition columns, so each
+    folder is written by few tasks (few files) while adaptive execution still
+    splits a folder that holds a burst of rows. Input that is already clustered
+    by the partition columns (such as ranked windows) needs no rebalancing.
     """
+    if rebalance:
+        df = df.hint("rebalance", *by)
     (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .json(path)
     )
 
 
+# Characters written as %XX in partition folder names: control characters and "#%'*/:=?\{[]^ plus DEL.
+PARTITION_ESCAPED = set(chr(c) for c in range(1, 32)) | set("\"#%'*/:=?\\\x7f{[]^")
+# Folder value of a null or empty partition value.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(path: str, by: list[str], values: list[str | None]) -> str:
+    """Folder of one partition: ``col=value`` levels, values as text with reserved characters escaped."""
+    parts = []
+    for col, value in zip(by, values):
+        if value is None or value == "":
+            text = DEFAULT_PARTITION
+        else:
+            text = "".join(f"%{ord(ch):02X}" if ch in PARTITION_ESCAPED else ch for ch in value)
+        parts.append(f"{col}={text}")
+    return "/".join([path.rstrip("/")] + parts)
+
+
 def _hadoop_fs_for_uri(spark: SparkSession, uri: str):
     """File system and path for a URI as returned by ``input_file_name`` (percent-encoded)."""
     jvm = spark.sparkContext._jvm
@@ -75,17 +97,42 @@ def _partition_key(cols) -> F.Column:
     return F.concat_ws("\u0001", *[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in cols])
 
 
-def mark_partitions(spark: SparkSession, path: str, by: list[str], written: DataFrame) -> int:
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _touch_marker(spark: SparkSession, folder: str) -> bool:
+    fs, jfolder = _hadoop_fs(spark, folder)
+    if not fs.exists(jfolder):
+        return False
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jfolder, SUCCESS_MARKER), True).close()
+    return True
+
+
+def mark_partitions(spark: SparkSession, path: str, by: list[str], written: DataFrame, threads: int = 16) -> int:
     """Create a success marker in every partition folder that holds rows of ``written``.
 
-    The partition values of ``written`` (one batch of finished output, so a
-    short list) become one flat ``IN`` filter on the partition columns; reading
-    the table back with that filter lists only those folders. Returns the
-    number of folders marked.
+    Folder names follow from the partition values of ``written`` (one batch of
+    finished output, so a short list); markers are created concurrently and
+    only in folders that exist. Values whose folder is not found by name are
+    located by reading the table back filtered to them. Returns the number of
+    folders marked.
     """
-    keys = [r[0] for r in written.select(_partition_key([F.col(c) for c in by])).distinct().collect()]
-    if not keys:
-        return 0
+    values = [list(r) for r in written.select(*[F.col(c).cast("string") for c in by]).distinct().collect()]
+    folders = [partition_folder(path, by, v) for v in values]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        found = list(pool.map(lambda f: _touch_marker(spark, f), folders))
+    missing = [v for v, ok in zip(values, found) if not ok]
+    marked = sum(found)
+    if missing:
+        marked += _mark_by_listing(spark, path, by, written, missing)
+    return marked
+
+
+def _mark_by_listing(spark: SparkSession, path: str, by: list[str], written: DataFrame, values) -> int:
+    keys = ["\u0001".join("\u0000" if v is None else v for v in vs) for vs in values]
     table = spark.read.schema(written.schema).json(path)
     matched = table.where(_partition_key([table[c] for c in by]).isin(keys))
     files = matched.select(F.input_file_name().alias("f")).distinct().collect()
