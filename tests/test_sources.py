@@ -126,3 +126,31 @@ def test_flatten_cost_report(spark):
     ]
     totals = {(r.metric, r.unit): (r.amount, r.groups) for r in costs.report_totals(flat).collect()}
     assert totals[("UnblendedCost", "USD")] == (decimal.Decimal("2.1234567891"), 2)
+
+
+def test_read_cost_report_files(spark, scratch):
+    # A made-up saved cost response for the test, indented over many lines.
+    doc = {"ResultsByTime": [{"TimePeriod": {"Start": "2024-06-01", "End": "2024-07-01"}, "Total": {},
+                              "Groups": [{"Keys": ["r1"], "Metrics": {"UnblendedCost": {"Amount": "1.5", "Unit": "USD"}}}],
+                              "Estimated": False}]}
+    with open(os.path.join(scratch, "report.json"), "w") as f:
+        json.dump(doc, f, indent=4)
+    got = costs.read_cost_report(spark, scratch).collect()
+    assert [(r.report_id, r.group_key, r.amount) for r in got] == [(1, "r1", decimal.Decimal("1.5000000000"))]
+
+
+def test_query_views_and_conform_to_sink(spark):
+    from pyspark.sql import types as T
+
+    from trendlens.operators.views import conform_to_sink, query_views
+
+    df = spark.createDataFrame([("u", 5, dt.datetime(2024, 1, 1, 2))], "Username string, TotalReactions bigint, window_end timestamp")
+    out = query_views(spark, "SELECT * FROM trending WHERE TotalReactions > 1", trending=df)
+    sink = T.StructType([T.StructField("Username", T.StringType()), T.StructField("ReactionCount", T.IntegerType()),
+                         T.StructField("event_time", T.TimestampType())])
+    got = conform_to_sink(out, sink).first()
+    assert (got.Username, got.ReactionCount, got.event_time) == ("u", 5, dt.datetime(2024, 1, 1, 2))
+    import pytest
+
+    with pytest.raises(ValueError):
+        conform_to_sink(out.drop("Username"), sink)

@@ -6,7 +6,7 @@ Amounts stay exact decimals end to end; sums of ``decimal(28,10)`` widen to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,3 +126,14 @@ def report_totals(flat: DataFrame) -> DataFrame:
         F.sum("amount").cast(T.DecimalType(38, 10)).alias("amount"),
         F.count(F.lit(1)).alias("groups"),
     )
+
+
+def read_cost_report(spark, path: str) -> DataFrame:
+    """Saved cost responses stored as (possibly indented) JSON documents, one per file, flattened.
+
+    Each file is one document; ``report_id`` is the file's position in name order.
+    """
+    docs = spark.read.text(path, wholetext=True)
+    named = docs.select(F.input_file_name().alias("_file"), F.col("value").alias("body"))
+    numbered = named.withColumn("report_id", F.dense_rank().over(Window.orderBy("_file")).cast("bigint"))
+    return flatten_cost_reports(numbered)

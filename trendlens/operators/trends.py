@@ -21,6 +21,16 @@ def with_post_time(posts: DataFrame, name: str = "post_time") -> DataFrame:
     return posts.withColumn(name, post_time())
 
 
+def with_event_time(stream: DataFrame, delay: str = "5 seconds", ts: str = "event_time") -> DataFrame:
+    """Watermark ``ts`` with ``delay`` of tolerated disorder; later rows for closed windows are dropped."""
+    return stream.withColumn(ts, F.col(ts).cast("timestamp")).withWatermark(ts, delay)
+
+
+def explode_hashtags(df: DataFrame, ts: str = "event_time", trim: bool = False, drop_empty: bool = False) -> DataFrame:
+    """One row per tag occurrence with the row's time; a null or empty tag list gives no row."""
+    return df.select(F.col(ts), F.explode(clean_hashtags("hashtag", trim=trim, drop_empty=drop_empty)).alias("hashtag"))
+
+
 def user_reactions_per_window(
     df: DataFrame, ts: str = "post_time", size: str = "1 hour", metric: str = "TotalReactions"
 ) -> DataFrame:
@@ -48,9 +58,7 @@ def hashtag_counts_per_window(
     Repeats inside one list and repeated posts each count. Untrimmed and with
     empty tags by default; ``trim``/``drop_empty`` clean the tags first.
     """
-    tags = df.where(F.col(ts).isNotNull()).select(
-        F.col(ts), F.explode(clean_hashtags("hashtag", trim=trim, drop_empty=drop_empty)).alias("hashtag")
-    )
+    tags = explode_hashtags(df.where(F.col(ts).isNotNull()), ts, trim, drop_empty)
     return (
         tags.groupBy(F.window(ts, size).alias("window"), "hashtag")
         .agg(F.count(F.lit(1)).alias("hashtag_counts"))
