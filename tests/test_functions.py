@@ -234,3 +234,32 @@ def test_column_functions_stay_in_the_jvm(spark):
     df = one(spark, "['#a']").select(clean_hashtags("s", trim=True, drop_empty=True), first_mention("s"), F.lit(1))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sql_functions_match_column_functions(spark):
+    from trendlens.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    rows = [
+        ("['#AI', ' #b', '']", "[U(username='a', id=1), U(username='b', id=2)]", "2023-01-22 13:44:34+02:00"),
+        (None, None, "junk"),
+        ("\t['#x']　", "x", None),
+    ]
+    spark.createDataFrame(rows, "h string, m string, d string").createOrReplaceTempView("fn_rows")
+    by_sql = spark.sql(
+        "SELECT clean_hashtags(h) AS a, clean_hashtags_trimmed(h) AS b, first_mention(m) AS c, "
+        "parse_post_datetime(d) AS e, strip_tag(h) AS f FROM fn_rows"
+    ).collect()
+    by_df = spark.table("fn_rows").select(
+        clean_hashtags("h").alias("a"),
+        clean_hashtags("h", trim=True, drop_empty=True).alias("b"),
+        first_mention("m").alias("c"),
+        parse_datetime("d").alias("e"),
+        strip_tag("h").alias("f"),
+    ).collect()
+    assert by_sql == by_df
+    exploded = spark.sql("SELECT t.hashtag FROM fn_rows, LATERAL explode_hashtags(fn_rows.h) t").collect()
+    expected = spark.table("fn_rows").select(F.explode(clean_hashtags("h")).alias("hashtag")).collect()
+    assert sorted(r.hashtag for r in exploded) == sorted(r.hashtag for r in expected)
+    total = spark.sql("SELECT reaction_total(2147483647, 1, 0, 0) AS r, timestamp_text(TIMESTAMP'2024-01-01 01:00:00') AS s").first()
+    assert (total.r, total.s) == (2147483648, "2024-01-01 01:00:00")
