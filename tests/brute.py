@@ -94,3 +94,12 @@ def decode_post(data: bytes):
     for c in COUNTERS:
         row[c] = as_int(obj.get(c))
     return row, None
+
+
+def json_object(data: bytes):
+    """The payload as a dict when it is a whole JSON object, else None."""
+    try:
+        obj = json.loads(data.decode("utf-8", "replace"))
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None

@@ -126,3 +126,23 @@ def test_decode_signal(spark):
     rows = [("1", "s", "wave-1", bytearray(b'{"time": 5, "value": null}'), None, None)]
     got = rec.decode_signal(spark.createDataFrame(rows, RECORD_SCHEMA)).first()
     assert (got.series, got.time, got.value) == ("wave-1", 5, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decode_mapped_matches_brute_force(spark, folder):
+    where = data_dir(folder)
+    raw = duckdb.sql(f"SELECT sequence_number, data FROM '{where}/post_records.parquet'").fetchall()
+    expected = []
+    for seq, data in raw:
+        obj = brute.json_object(bytes(data))
+        row = [seq]
+        for name, kind, path in rec.POST_COLUMN_MAPPING:
+            v = None if obj is None else obj.get(path[2:])
+            if kind.startswith("VARCHAR"):
+                t = brute.as_text(v)
+                row.append(None if t is None else t[:256])
+            else:
+                row.append(brute.as_int(v, 64 if kind == "BIGINT" else 32))
+        expected.append(tuple(row))
+    got = [tuple(r) for r in plans.decode_mapped_post_records(spark, where).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
