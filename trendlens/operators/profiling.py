@@ -1,14 +1,16 @@
 """Table profiling: shape, summary statistics, null and distinct counts, histograms, box plots.
 
 Each profile is one or two passes of partial/final aggregation, so map tasks
-reduce their rows before anything is shuffled. Values needed by a second pass
-(quartiles, time bounds) travel as scalar subqueries, which Spark computes once
-and inlines as literals: no join and no collect on the driver.
+reduce their rows before anything is shuffled. Exact quantiles are read off
+the distribution of distinct values; approximate ones come from sketches
+merged in two levels. Values needed by a second pass over the rows (time
+bounds) travel as scalar subqueries, which Spark computes once and inlines as
+literals: no collect on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions import POST_COUNTERS, parse_datetime
@@ -19,8 +21,17 @@ QUARTILES = [0.25, 0.5, 0.75]
 # standard error, and exact counts while a sketch is still in its list/set modes.
 HLL_LG_CONFIG_K = 14
 
-# Accuracy of approximate percentiles: rank error at most n / 10000.
-PERCENTILE_ACCURACY = 10000
+# Size of the quantile sketches: k = 1000 keeps the rank error near 0.3% of n.
+KLL_K = 1000
+
+# Merge groups of two-level sketch merges: each map task's partial sketches go to one of
+# this many merge tasks, so the final merge sees at most this many sketches per column.
+MERGE_FANOUT = 256
+
+
+def _merge_group(fanout: int = MERGE_FANOUT):
+    """Key that sends all rows of one input partition to the same merge group."""
+    return F.pmod(F.spark_partition_id(), F.lit(fanout))
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -38,35 +49,80 @@ def _per_metric(df: DataFrame, cols: list[str], fields) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*cols)))
 
 
-def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
-    """Per column: count, mean, sample std, min, linearly interpolated quartiles, max."""
+def value_distribution(df: DataFrame, cols=None) -> DataFrame:
+    """(metric, value, c): how many rows hold each non-null value of each column.
+
+    A distributed hash aggregation with map-side combining, so the result has
+    one row per distinct value and is the only input exact quantiles need.
+    """
     cols = cols or POST_COUNTERS
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "metric", "value")
+    return values.where(F.col("value").isNotNull()).groupBy("metric", "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def quartiles_from_distribution(dist: DataFrame) -> DataFrame:
+    """(metric, n, q25, q50, q75) interpolated linearly at position p * (n - 1).
 
-    def q(i):
-        return lambda c: F.percentile(F.col(c), F.lit(QUARTILES))[i]
+    Running counts over the sorted distinct values locate the order statistics
+    on either side of each position; each metric's distinct values form one
+    window partition, so memory grows with distinct values, never with rows.
+    """
+    by_metric = Window.partitionBy("metric")
+    running = by_metric.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = dist.withColumn("_cum", F.sum("c").over(running)).withColumn("_n", F.sum("c").over(by_metric))
+    aggs = [F.max("_n").alias("n")]
+    for p, name in zip(QUARTILES, ["q25", "q50", "q75"]):
+        h = (F.col("_n") - 1) * F.lit(p)
+        lower = F.min(F.when(F.col("_cum") > F.floor(h), F.col("value")))
+        upper = F.min(F.when(F.col("_cum") > F.ceil(h), F.col("value")))
+        aggs.append((lower + F.max(h - F.floor(h)) * (upper - lower)).alias(name))
+    return ranked.groupBy("metric").agg(*aggs)
+
+
+def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
+    """Per column: count, mean, sample std, min, linearly interpolated quartiles, max.
 
+    Count, mean, deviation and extremes come from one global aggregation with
+    fixed-size buffers; the quartiles come from the value distribution, so no
+    task ever merges per-task value maps.
+    """
+    cols = cols or POST_COUNTERS
     fields = [
         ("count", lambda c: F.count(c)),
         ("mean", lambda c: F.avg(c)),
         ("std", lambda c: F.stddev_samp(c)),
         ("min", lambda c: F.min(c).cast("double")),
-        ("q25", q(0)),
-        ("q50", q(1)),
-        ("q75", q(2)),
         ("max", lambda c: F.max(c).cast("double")),
     ]
-    return _per_metric(df, cols, fields)
+    stats = _per_metric(df, cols, fields)
+    quart = quartiles_from_distribution(value_distribution(df, cols)).drop("n")
+    joined = stats.join(quart, "metric", "left")
+    return joined.select("metric", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def approx_quartiles(df: DataFrame, cols=None, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Per column: exact non-null count and approximate quartiles (values present in the column)."""
-    cols = cols or POST_COUNTERS
-
-    def q(i):
-        return lambda c: F.percentile_approx(F.col(c), QUARTILES, accuracy)[i].cast("double")
+def approx_quartiles(df: DataFrame, cols=None, k: int = KLL_K, fanout: int = MERGE_FANOUT) -> DataFrame:
+    """Per column: exact non-null count and approximate quartiles (values present in the column).
 
-    fields = [("count", lambda c: F.count(c)), ("q25", q(0)), ("q50", q(1)), ("q75", q(2))]
-    return _per_metric(df, cols, fields)
+    Each column is summarised by a KLL quantile sketch. Partial sketches are
+    merged in two levels (``fanout`` merge tasks, then one final merge of at
+    most ``fanout`` sketches), so no task receives a sketch from every map task.
+    """
+    cols = cols or POST_COUNTERS
+    staged = df.select(_merge_group(fanout).alias("_g"), *cols)
+    partial = staged.groupBy("_g").agg(
+        *[F.kll_sketch_agg_bigint(F.col(c).cast("bigint"), k).alias(f"_s{i}") for i, c in enumerate(cols)],
+        *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)],
+    )
+    structs = []
+    for i, c in enumerate(cols):
+        n = F.sum(f"_n{i}")
+        merged = F.kll_merge_agg_bigint(f"_s{i}", k)
+        quartiles = [
+            F.when(n > 0, F.kll_sketch_get_quantile_bigint(merged, F.lit(p))).cast("double").alias(name)
+            for p, name in zip(QUARTILES, ["q25", "q50", "q75"])
+        ]
+        structs.append(F.struct(F.lit(c).alias("metric"), n.alias("count"), *quartiles).alias(c))
+    return partial.agg(*structs).select(F.inline(F.array(*cols)))
 
 
 def box_stats(df: DataFrame, cols=None) -> DataFrame:
@@ -74,31 +130,25 @@ def box_stats(df: DataFrame, cols=None) -> DataFrame:
 
     Quartiles interpolate between order statistics. A whisker is the furthest
     value within 1.5 IQR of the box and never inside the box; outliers lie
-    beyond the fences. The quartiles reach the second pass as a scalar subquery.
+    beyond the fences. Everything is read off the value distribution (one row
+    per distinct value), which is joined with its own quartiles per metric.
     """
     cols = cols or POST_COUNTERS
-    quart = df.agg(
-        *[F.percentile(F.col(c), F.lit(QUARTILES)).alias(c) for c in cols]
+    dist = value_distribution(df, cols)
+    quart = quartiles_from_distribution(dist)
+    iqr = F.col("q75") - F.col("q25")
+    lo_fence, hi_fence = F.col("q25") - 1.5 * iqr, F.col("q75") + 1.5 * iqr
+    x = F.col("value")
+    fenced = dist.join(quart, "metric").groupBy("metric", "q25", "q50", "q75").agg(
+        F.least(F.min(F.when(x >= lo_fence, x)), F.first("q25")).alias("lower_whisker"),
+        F.greatest(F.max(F.when(x <= hi_fence, x)), F.first("q75")).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((x < lo_fence) | (x > hi_fence), F.col("c"))), F.lit(0)).alias("outliers"),
+    )
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "metric string")
+    return every.join(fenced, "metric", "left").select(
+        "metric", "q25", "q50", "q75", "lower_whisker", "upper_whisker",
+        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
     )
-    q = quart.select(F.struct(*cols).alias("q")).scalar()
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q25, q50, q75 = q[c][0], q[c][1], q[c][2]
-        iqr = q75 - q25
-        lo_fence, hi_fence = q25 - 1.5 * iqr, q75 + 1.5 * iqr
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("metric"),
-                q25.alias("q25"),
-                q50.alias("q50"),
-                q75.alias("q75"),
-                F.least(F.min(F.when(x >= lo_fence, x)), q25).alias("lower_whisker"),
-                F.greatest(F.max(F.when(x <= hi_fence, x)), q75).alias("upper_whisker"),
-                F.count_if((x < lo_fence) | (x > hi_fence)).alias("outliers"),
-            ).alias(c)
-        )
-    return df.agg(*aggs).select(F.inline(F.array(*cols)))
 
 
 def _type_names(df: DataFrame):
@@ -142,24 +192,35 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile_columns(df: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+def approx_profile_columns(
+    df: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K, fanout: int = MERGE_FANOUT
+) -> DataFrame:
     """Per column: type, exact null count and a sketch estimate of distinct non-null values.
 
-    One pass: each task builds one HyperLogLog sketch per column and only the
-    sketches are shuffled. Values are hashed to 64 bits first so empty strings
-    count as a value; the sketch stays exact for small counts.
+    One pass: each task builds one HyperLogLog sketch per column, and the
+    sketches are merged in two levels (``fanout`` merge tasks, then one final
+    union of at most ``fanout`` sketches per column). Values are hashed to 64
+    bits first so empty strings count as a value; the sketch stays exact for
+    small counts.
     """
-    structs = []
-    for c in df.columns:
-        sketch = F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))), lg_config_k)
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count_if(F.col(c).isNull()).alias("null_count"),
-                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-            ).alias(c)
-        )
-    rows = df.agg(*structs).select(F.inline(F.array(*df.columns)))
+    cols = df.columns
+    staged = df.select(_merge_group(fanout).alias("_g"), *cols)
+    partial = staged.groupBy("_g").agg(
+        *[
+            F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))), lg_config_k).alias(f"_s{i}")
+            for i, c in enumerate(cols)
+        ],
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
+    )
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.sum(f"_n{i}").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"_s{i}")).alias("approx_distinct"),
+        ).alias(c)
+        for i, c in enumerate(cols)
+    ]
+    rows = partial.agg(*structs).select(F.inline(F.array(*cols)))
     return rows.select(
         "column_name",
         _type_names(df)[F.col("column_name")].alias("data_type"),
