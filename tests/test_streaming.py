@@ -52,9 +52,11 @@ def test_trending_hashtags_stream_equals_batch(spark, folder):
 def test_trending_users_writes_markers_and_survives_restart(spark, scratch):
     where = data_dir("sf0.001")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    decoded_path = os.path.join(scratch, "decoded")
     for _ in range(2):
         records = stream_table(spark, where, "post_records")
-        q = jobs.start_trending_users(records, out, ckpt, trigger="availableNow")
+        jobs.start_decode(records, decoded_path, os.path.join(scratch, "ckpt_decode"), trigger="availableNow").awaitTermination()
+        q = jobs.start_trending_users(jobs.decoded_stream(spark, decoded_path), out, ckpt, trigger="availableNow")
         q.awaitTermination()
     rows = spark.read.schema("ReactionCount bigint, event_time timestamp, Username string").json(out)
     assert rows.count() == rows.distinct().count() > 0
@@ -84,8 +86,11 @@ def test_redelivery_in_a_later_batch_counts_once(spark, scratch):
         pq.write_table(pa.table(cols, schema=schema), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(data)
+    decoded_path = os.path.join(scratch, "decoded")
+    jobs.start_decode(records, decoded_path, os.path.join(scratch, "ckpt_decode"), trigger="availableNow").awaitTermination()
+    decoded = jobs.decoded_stream(spark, decoded_path, max_files_per_trigger=1)
     out = os.path.join(scratch, "out")
-    jobs.start_trending_users(records, out, os.path.join(scratch, "ckpt"), trigger="availableNow").awaitTermination()
+    jobs.start_trending_users(decoded, out, os.path.join(scratch, "ckpt"), trigger="availableNow").awaitTermination()
     got = spark.read.schema("ReactionCount bigint, event_time timestamp, Username string").json(out).collect()
     assert [(r.Username, r.ReactionCount) for r in got] == [("u", 4)]
 
