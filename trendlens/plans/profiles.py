@@ -7,9 +7,11 @@ then keep the first remaining row of each post id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.functions import POST_COUNTERS
 from trendlens.operators import cleaning, profiling, trends
+from trendlens.operators.rankings import select_where
 from trendlens.plans.sql_parts import (
     CLEAN_POSTS,
     DATETIME_REGEX,
@@ -18,7 +20,8 @@ from trendlens.plans.sql_parts import (
     POST_TIME_UTC,
     hour_end,
 )
-from trendlens.session import use_utc
+from trendlens.session import run_dir, use_utc
+from trendlens.sources.sinks import read_csv_table, write_csv, write_table
 from trendlens.sources.tables import POST_COLUMNS, POST_SCHEMA, read_table
 
 
@@ -161,9 +164,6 @@ FROM (SELECT Username, {POST_TIME_UTC} AS ts FROM posts) WHERE ts IS NOT NULL GR
 
 def post_cleaning_job(spark: SparkSession, folder: str) -> DataFrame:
     """Drop posts whose Datetime does not parse (offset optional), keep each id's first row, write the table."""
-    from trendlens.session import run_dir
-    from trendlens.sources.sinks import write_table
-
     use_utc(spark)
     out = f"{run_dir(spark, 'post_cleaning_job')}/clean"
     write_table(cleaning.clean_posts(read_table(spark, folder, "posts"), require_offset=False), out)
@@ -189,18 +189,11 @@ LOOKUP_LIMIT = 5
 
 def user_post_lookup(posts: DataFrame, name: str = LOOKUP_USER, limit: int = LOOKUP_LIMIT) -> DataFrame:
     """The first ``limit`` posts of one author in ingest order (exact, case-sensitive match)."""
-    from pyspark.sql import functions as F
-
-    from trendlens.operators.rankings import select_where
-
     return select_where(posts, F.col("Username") == F.lit(name), limit)
 
 
 def user_post_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write one author's first five posts as headed CSV and return the CSV read back."""
-    from trendlens.session import run_dir
-    from trendlens.sources.sinks import read_csv_table, write_csv
-
     use_utc(spark)
     out = f"{run_dir(spark, 'user_post_lookup_job')}/csv"
     write_csv(user_post_lookup(read_table(spark, folder, "posts")).coalesce(1), out)
