@@ -1,4 +1,4 @@
-"""Run DuckDB reference SQL over a folder of tables and compare with a Spark result."""
+"""Run DuckDB expected-result SQL over a folder of tables and compare with a Spark result."""
 
 from __future__ import annotations
 

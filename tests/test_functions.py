@@ -103,6 +103,7 @@ def test_reactions_null_and_overflow(spark):
 
 
 def _posts(spark, rows):
+    # Post rows made up for the tests below.
     ddl = (
         "row_seq bigint, Username string, Tweet_Id string, ReplyCount int, RetweetCount int, LikeCount int, "
         "QuoteCount int, event_time timestamp, Datetime string, hashtag string, Text string"

@@ -72,6 +72,7 @@ def _valid(b: bytes) -> bool:
 
 
 def test_payload_text_replaces_each_bad_sequence(spark):
+    # Deliberately corrupted bytes, made up for the test.
     df = spark.createDataFrame([(bytearray(b"a\xffb"),), (bytearray(b"a\xe2\x82b"),)], "data binary")
     got = [(r.text, r.is_valid_utf8) for r in rec.decode_text(df, keep=()).collect()]
     assert got == [("a�b", False), ("a�b", False)]

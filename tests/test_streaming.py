@@ -97,6 +97,7 @@ def test_redelivery_in_a_later_batch_counts_once(spark, scratch):
 
 def _one_row_files(folder, times):
     """One Parquet file of posts per event time, with rising modification times."""
+    # The posts are made up for the test: only ids, author, counters and times are filled.
     os.makedirs(folder, exist_ok=True)
     schema = pa.schema([(f.name, _arrow(f.dataType.simpleString())) for f in POST_SCHEMA.fields])
     for i, t in enumerate(times):

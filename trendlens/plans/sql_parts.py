@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that tests compare the jobs with.
+"""Shared fragments of the DuckDB expected-result SQL that tests compare the jobs with.
 
 The fragments restate the post rules in DuckDB's dialect: the post time, the
 reaction total, the tag split and the hourly window end. Times are turned into
