@@ -176,3 +176,32 @@ def test_leaderboards_snapshot(spark):
     boards = {r.board for r in got.collect()}
     assert boards == {"hashtag_lists", "users"}
     assert got.where("board = 'users'").count() <= 10
+
+
+def test_archive_stream_equals_batch(spark, scratch):
+    from trendlens.operators.archive import enrich_for_archive
+    from trendlens.sources.tables import read_table
+
+    where = data_dir("odd")
+    out = os.path.join(scratch, "archive")
+    q = jobs.archive_stream(stream_table(spark, where, "posts"), out, os.path.join(scratch, "ckpt"), trigger="availableNow")
+    q.awaitTermination()
+    batch = enrich_for_archive(read_table(spark, where, "posts"))
+    got = spark.read.schema(batch.schema).json(out).select(*batch.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_archive_minute_parts(spark):
+    import datetime as dt
+
+    from trendlens.operators.archive import enrich_for_archive
+
+    df = spark.createDataFrame([("2024-03-01 10:15:30+02:00",), ("junk",)], "Datetime string")
+    df = df.select("Datetime", *[F.lit(None).cast(t).alias(c) for c, t in [
+        ("Tweet_Id", "string"), ("Text", "string"), ("Username", "string"), ("Permalink", "string"), ("User", "string"),
+        ("Outlinks", "string"), ("CountLinks", "string"), ("ReplyCount", "int"), ("RetweetCount", "int"),
+        ("LikeCount", "int"), ("QuoteCount", "int"), ("ConversationId", "string"), ("Language", "string"),
+        ("Source", "string"), ("Media", "string"), ("QuotedTweet", "string"), ("MentionedUsers", "string"),
+        ("hashtag", "string"), ("hastag_counts", "int")]])
+    got = enrich_for_archive(df, ("dt", "hr", "mi", "se")).select("dt", "hr", "mi", "se").collect()
+    assert tuple(got[0]) == (dt.date(2024, 3, 1), 8, 15, 30) and tuple(got[1]) == (None, None, None, None)

@@ -15,10 +15,20 @@ ARCHIVE_COLUMNS = [
 ] + ["ReactionCounts"]
 
 
-def enrich_for_archive(posts: DataFrame) -> DataFrame:
-    """Archive rows plus ``dt`` (UTC date) and ``hr`` (UTC hour) of the parsed Datetime.
+# Time parts an archive can be partitioned by, from the parsed Datetime (UTC).
+TIME_PARTS = {
+    "dt": lambda t: F.to_date(t),
+    "hr": lambda t: F.hour(t),
+    "mi": lambda t: F.minute(t),
+    "se": lambda t: F.second(t),
+}
 
-    Both parts are null when Datetime does not parse; text fields are copied unchanged.
+
+def enrich_for_archive(posts: DataFrame, parts=("dt", "hr")) -> DataFrame:
+    """Archive rows plus time parts of the parsed Datetime: by default ``dt`` (UTC date) and ``hr`` (UTC hour).
+
+    ``parts`` may add ``mi`` and ``se`` for finer folders (many more of them).
+    The parts are null when Datetime does not parse; text fields are copied unchanged.
     """
     parsed = parse_datetime("Datetime")
     cols = []
@@ -29,4 +39,4 @@ def enrich_for_archive(posts: DataFrame) -> DataFrame:
             cols.append(reactions().alias(name))
         else:
             cols.append(F.col(name))
-    return posts.select(*cols, F.to_date(parsed).alias("dt"), F.hour(parsed).alias("hr"))
+    return posts.select(*cols, *[TIME_PARTS[p](parsed).alias(p) for p in parts])
