@@ -38,6 +38,14 @@ def test_trending_users_stream_equals_batch(spark, folder):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
+def test_backfill_equals_stream_on_closed_windows(spark):
+    where = data_dir("sf0.001")
+    stream = streams.hourly_trending_users_job(spark, where)
+    backfill = record_plans.trending_users_from_records(spark, where).drop("rank")
+    closed = _closed(backfill, "event_time", where, spark)
+    assert sorted(map(tuple, stream.collect()), key=repr) == sorted(map(tuple, closed.collect()), key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_trending_hashtags_stream_equals_batch(spark, folder):
     where = data_dir(folder)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.operators import trends
 from trendlens.session import run_dir, use_utc
 from trendlens.sources import records as rec
 from trendlens.sources.sinks import write_table
@@ -82,3 +83,16 @@ def post_record_encode_job(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_dir(spark, 'post_record_encode_job')}/records"
     write_table(encode_posts(read_table(spark, folder, "posts")), out)
     return spark.read.parquet(out)
+
+
+def trending_users_from_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill of the record-stream ranking: top three authors per hour from the decoded records.
+
+    The same rules as the streaming job (first read per record key, rejects
+    left out, reactions per author and hour, ranked by total then name) over
+    every window at once, for re-publishing history without replaying the stream.
+    """
+    good = decode_post_records(spark, folder).where(F.col("reject_reason").isNull())
+    hourly = trends.user_reactions_per_window(good, ts="event_time", metric="ReactionCount")
+    ranked = trends.trending_users(hourly, k=3, metric="ReactionCount")
+    return ranked.select("Username", "ReactionCount", F.col("window_end").alias("event_time"), "rank")
