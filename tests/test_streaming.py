@@ -50,9 +50,7 @@ def test_backfill_equals_stream_on_closed_windows(spark):
 def test_trending_hashtags_stream_equals_batch(spark, folder):
     where = data_dir(folder)
     got = streams.hourly_trending_hashtags_job(spark, where)
-    good = record_plans.decode_post_records(spark, where).where("reject_reason IS NULL")
-    hourly = trends.hashtag_counts_per_window(good, ts="event_time", trim=True, drop_empty=True)
-    ranked = trends.trending_hashtags(hourly, 5)
+    ranked = record_plans.trending_hashtags_from_records(spark, where)
     expected = _closed(ranked, "window_end", where, spark).select("hashtag", "hashtag_counts", "window_end", "rank")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 

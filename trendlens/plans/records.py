@@ -96,3 +96,10 @@ def trending_users_from_records(spark: SparkSession, folder: str) -> DataFrame:
     hourly = trends.user_reactions_per_window(good, ts="event_time", metric="ReactionCount")
     ranked = trends.trending_users(hourly, k=3, metric="ReactionCount")
     return ranked.select("Username", "ReactionCount", F.col("window_end").alias("event_time"), "rank")
+
+
+def trending_hashtags_from_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill of the record-stream tag ranking: top five trimmed tags per hour from the decoded records."""
+    good = decode_post_records(spark, folder).where(F.col("reject_reason").isNull())
+    hourly = trends.hashtag_counts_per_window(good, ts="event_time", trim=True, drop_empty=True)
+    return trends.trending_hashtags(hourly, k=5)
