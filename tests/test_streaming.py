@@ -164,16 +164,45 @@ def test_late_rows_blocks_agree(spark):
     assert one_block == many_blocks and one_block
 
 
-def test_read_from_latest_keeps_cutoff(spark, scratch):
-    where = data_dir("sf0.001")
-    pos = os.path.join(scratch, "start.json")
-    first = jobs.open_records(spark, where, "latest", pos)
-    q = jobs.start_copy(first, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), "availableNow")
-    q.awaitTermination()
+def _record_file(folder, i, seqs, arrival):
+    # Records made up for the test: keys and arrival times only matter here.
+    schema = pa.schema([("sequence_number", pa.string()), ("shard_id", pa.string()), ("partition_key", pa.string()),
+                        ("data", pa.binary()), ("arrival_time", pa.timestamp("us", tz="UTC")),
+                        ("read_time", pa.timestamp("us", tz="UTC"))])
+    t = arrival.replace(tzinfo=dt.timezone.utc)
+    cols = {"sequence_number": seqs, "shard_id": ["s"] * len(seqs), "partition_key": ["k"] * len(seqs),
+            "data": [b"{}"] * len(seqs), "arrival_time": [t] * len(seqs), "read_time": [t] * len(seqs)}
+    path = os.path.join(folder, "post_records.parquet", f"part-{i}.parquet")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(pa.table(cols, schema=schema), path)
+    os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_read_from_latest_keeps_cutoff_across_restarts(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    pos, out, ckpt = (os.path.join(scratch, n) for n in ("start.json", "out", "ckpt"))
+    _record_file(tables, 0, ["1", "2"], dt.datetime(2024, 1, 1, 0, 0))
+
+    def run():
+        records = jobs.open_records(spark, tables, "latest", pos, max_files_per_trigger=1)
+        jobs.start_copy(records, out, ckpt, "availableNow").awaitTermination()
+
+    run()
     assert os.path.exists(pos)
-    assert not os.path.exists(os.path.join(scratch, "out")) or spark.read.schema(RECORD_SCHEMA).parquet(os.path.join(scratch, "out")).count() == 0
-    again = jobs.open_records(spark, where, "latest", pos)
-    assert "arrival_time" in again.columns
+    _record_file(tables, 1, ["3"], dt.datetime(2024, 1, 1, 0, 5))
+    run()
+    _record_file(tables, 2, ["4", "5"], dt.datetime(2024, 1, 1, 0, 9))
+    run()
+    got = sorted(r.sequence_number for r in spark.read.schema(RECORD_SCHEMA).parquet(out).collect())
+    assert got == ["3", "4", "5"]
+
+
+def test_read_from_oldest_reads_everything(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    _record_file(tables, 0, ["1", "2"], dt.datetime(2024, 1, 1, 0, 0))
+    records = jobs.open_records(spark, tables, "trim_horizon", os.path.join(scratch, "start.json"))
+    jobs.start_copy(records, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), "availableNow").awaitTermination()
+    assert spark.read.schema(RECORD_SCHEMA).parquet(os.path.join(scratch, "out")).count() == 2
 
 
 def test_leaderboards_snapshot(spark):
