@@ -264,3 +264,14 @@ def test_sql_functions_match_column_functions(spark):
     assert sorted(r.hashtag for r in exploded) == sorted(r.hashtag for r in expected)
     total = spark.sql("SELECT reaction_total(2147483647, 1, 0, 0) AS r, timestamp_text(TIMESTAMP'2024-01-01 01:00:00') AS s").first()
     assert (total.r, total.s) == (2147483648, "2024-01-01 01:00:00")
+
+
+def test_quartiles_agree_across_value_blocks(spark):
+    from trendlens.operators.profiling import quartiles_from_distribution, value_distribution
+
+    rows = [(v,) for v in [1, 2, 2, 3, 10, 17, 17, 40, 41, 99, 100, 250]]
+    dist = value_distribution(spark.createDataFrame(rows, "x int"), ["x"])
+    one = quartiles_from_distribution(dist).first()
+    many = quartiles_from_distribution(dist, block=7).first()
+    assert tuple(one) == tuple(many)
+    assert (one.n, one.q25, one.q50, one.q75) == (12, 2.75, 17.0, 55.5)

@@ -60,16 +60,41 @@ def value_distribution(df: DataFrame, cols=None) -> DataFrame:
     return values.where(F.col("value").isNotNull()).groupBy("metric", "value").agg(F.count(F.lit(1)).alias("c"))
 
 
-def quartiles_from_distribution(dist: DataFrame) -> DataFrame:
+# Width of the value blocks used for running counts over a value distribution; for
+# integer columns a block holds at most this many distinct values.
+VALUE_BLOCK = 1 << 16
+
+
+def running_counts(dist: DataFrame, block: float = VALUE_BLOCK) -> DataFrame:
+    """Add ``_cum`` (rows with a value at most this one) and ``_n`` (rows) per metric.
+
+    The running count is a prefix sum over the sorted distinct values. It is
+    taken inside blocks of ``block`` consecutive values, and each block adds the
+    totals of all earlier blocks of its metric from a small per-block table, so
+    no task sorts a whole column's distinct values.
+    """
+    blocked = dist.withColumn("_blk", F.floor(F.col("value") / F.lit(block)))
+    totals = blocked.groupBy("metric", "_blk").agg(F.sum("c").alias("_bsum"))
+    earlier = Window.partitionBy("metric").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "metric",
+        "_blk",
+        F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_bsum").over(Window.partitionBy("metric")).alias("_n"),
+    )
+    inside = Window.partitionBy("metric", "_blk").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    with_inner = blocked.withColumn("_inner", F.sum("c").over(inside))
+    joined = with_inner.join(offsets, ["metric", "_blk"])
+    return joined.withColumn("_cum", F.col("_offset") + F.col("_inner")).drop("_blk", "_inner", "_offset")
+
+
+def quartiles_from_distribution(dist: DataFrame, block: float = VALUE_BLOCK) -> DataFrame:
     """(metric, n, q25, q50, q75) interpolated linearly at position p * (n - 1).
 
     Running counts over the sorted distinct values locate the order statistics
-    on either side of each position; each metric's distinct values form one
-    window partition, so memory grows with distinct values, never with rows.
+    on either side of each position.
     """
-    by_metric = Window.partitionBy("metric")
-    running = by_metric.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = dist.withColumn("_cum", F.sum("c").over(running)).withColumn("_n", F.sum("c").over(by_metric))
+    ranked = running_counts(dist, block)
     aggs = [F.max("_n").alias("n")]
     for p, name in zip(QUARTILES, ["q25", "q50", "q75"]):
         h = (F.col("_n") - 1) * F.lit(p)
