@@ -39,3 +39,13 @@ def test_projection_is_pruned(spark):
 def test_dedupe_does_not_sort_whole_groups(spark):
     plan = _plan(profiles.dedupe_posts(spark, data_dir("sf0.001")))
     assert "Window" not in plan
+
+
+def test_sketches_merge_in_two_levels(spark):
+    plan = _plan(profiles.approx_profile_post_columns(spark, data_dir("sf0.001")))
+    assert plan.count("ObjectHashAggregate") >= 3 and "SinglePartition" in plan and "hashpartitioning(_g" in plan
+
+
+def test_exact_quartiles_avoid_value_maps(spark):
+    plan = _plan(profiles.describe_post_counters(spark, data_dir("sf0.001")))
+    assert "percentile(" not in plan
