@@ -240,3 +240,16 @@ def test_archive_minute_parts(spark):
         ("hashtag", "string"), ("hastag_counts", "int")]])
     got = enrich_for_archive(df, ("dt", "hr", "mi", "se")).select("dt", "hr", "mi", "se").collect()
     assert tuple(got[0]) == (dt.date(2024, 3, 1), 8, 15, 30) and tuple(got[1]) == (None, None, None, None)
+
+
+def test_latest_on_an_empty_source_reads_later_arrivals(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(tables, "post_records.parquet"))
+    pos, out, ckpt = (os.path.join(scratch, n) for n in ("start.json", "out", "ckpt"))
+    first = jobs.open_records(spark, tables, "latest", pos)
+    jobs.start_copy(first, out, ckpt, "availableNow").awaitTermination()
+    _record_file(tables, 0, ["1"], dt.datetime(2024, 1, 1, 0, 0))
+    again = jobs.open_records(spark, tables, "latest", pos)
+    jobs.start_copy(again, out, ckpt, "availableNow").awaitTermination()
+    got = [r.sequence_number for r in spark.read.schema(RECORD_SCHEMA).parquet(out).collect()]
+    assert got == ["1"]
