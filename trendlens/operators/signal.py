@@ -16,10 +16,6 @@ DEFAULT_TOLERANCE = 1.0
 # Ticks per block when a series is split for window functions.
 DEFAULT_BLOCK = 1 << 16
 
-# Quantile sketch size and merge fan-out for the learned residual scale.
-KLL_K = 1000
-MERGE_FANOUT = 256
-
 
 def sine_baseline(time="time") -> Column:
     """Expected reading ``10 + 10*sin((time/100) mod 360)``, with real division and radians."""
@@ -99,13 +95,12 @@ def learned_anomaly_scores(
 
     The expected value of a tick is the median reading of the ticks within
     ``radius`` on either side (a robust local fit that ignores short dips and
-    spikes), the residual scale of each series is its median absolute residual,
-    and ``score = |residual| / (1.4826 * scale)``; ``is_anomaly`` is
-    ``score > threshold``. The scale is a median from KLL sketches merged in
-    two levels, so a dominant series does not funnel every task's sketch into
-    one merge. Points are split into blocks of ``block`` ticks
-    with a ``radius`` halo copied from the neighbouring blocks, so each window
-    partition is bounded no matter how large a series is.
+    spikes); the residual scale is the median absolute residual of the block
+    of ``block`` ticks around the point, and ``score = |residual| / (1.4826 *
+    scale)``; ``is_anomaly`` is ``score > threshold``. Points are split into
+    blocks with a ``radius`` halo copied from the neighbouring blocks, so each
+    window partition is bounded no matter how large a series is, and the fit
+    and the scale share one partitioning: one shuffle, no join.
     """
     pts = signal.where(F.col("value").isNotNull()).select("series", "time", "value")
     own = F.floor(F.col("time") / block)
@@ -113,17 +108,13 @@ def learned_anomaly_scores(
         F.array(own, F.floor((F.col("time") - radius) / block), F.floor((F.col("time") + radius) / block))
     )
     copies = pts.select("*", own.alias("_own"), F.explode(halo).alias("_block"))
-    frame = Window.partitionBy("series", "_block").orderBy("time").rangeBetween(-radius, radius)
-    fitted = copies.withColumn("expected", F.percentile("value", 0.5).over(frame)).where(F.col("_own") == F.col("_block"))
+    part = Window.partitionBy("series", "_block")
+    frame = part.orderBy("time").rangeBetween(-radius, radius)
+    fitted = copies.withColumn("expected", F.percentile("value", 0.5).over(frame))
     fitted = fitted.withColumn("residual", F.col("value") - F.col("expected"))
-    partial = fitted.groupBy("series", F.pmod(F.spark_partition_id(), F.lit(MERGE_FANOUT)).alias("_g")).agg(
-        F.kll_sketch_agg_double(F.abs("residual"), KLL_K).alias("_s")
-    )
-    scale = partial.groupBy("series").agg(
-        F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("_s", KLL_K), F.lit(0.5)).alias("_mad")
-    )
-    scored = fitted.join(scale, "series")
+    mine = F.col("_own") == F.col("_block")
+    fitted = fitted.withColumn("_mad", F.percentile(F.when(mine, F.abs("residual")), 0.5).over(part)).where(mine)
     score = F.abs("residual") / F.greatest(F.lit(1.4826) * F.col("_mad"), F.lit(1e-9))
-    return scored.select(
+    return fitted.select(
         "series", "time", "value", "expected", "residual", score.alias("score"), (score > threshold).alias("is_anomaly")
     )
