@@ -43,7 +43,7 @@ class WordTokenizer:
                 del words[0]
             if len(self._words) > self._most:
                 self._words.clear()
-            new = list(set().union(*cut) - self._words.keys())
+            new = [word for word in set().union(*cut) if word not in self._words]
             self._words.update(zip(new, self._encode([" " + word for word in new])))
             out += [head + b"".join(map(self._words.__getitem__, words)) for head, words in zip(heads, cut)]
         return out
