@@ -6,11 +6,13 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import data_dir
 from trendlens.plans import records as plans
 from trendlens.sources import records as rec
+from trendlens.sources.records import is_json_object
 from trendlens.sources.tables import RECORD_SCHEMA
 
 DECODED = [
@@ -147,3 +149,11 @@ def test_decode_mapped_matches_brute_force(spark, folder):
         expected.append(tuple(row))
     got = [tuple(r) for r in plans.decode_mapped_post_records(spark, where).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_only_whole_json_objects_pass(spark):
+    whole = ['{"a":1}', ' {"a":{"b":[1]}} ', '{"a":1,"a":2}', "{}"]
+    broken = ["{'a':1}", '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}] x', '{"a":1}} x', '{"a":"x\ty"}', '{"a":1', "[1]", "1", "", None]
+    df = spark.createDataFrame([(t,) for t in whole + broken], "t string")
+    got = [r[0] for r in df.select(is_json_object(F.col("t"))).collect()]
+    assert got == [True] * len(whole) + [False] * len(broken)

@@ -154,3 +154,11 @@ def test_query_views_and_conform_to_sink(spark):
 
     with pytest.raises(ValueError):
         conform_to_sink(out.drop("Username"), sink)
+
+
+def test_each_csv_file_keeps_its_own_column_order(spark, scratch):
+    for name, text in (("a", "Tweet Id,Username,Text\n1,u,hello\n"), ("b c", "Text,Tweet_Id,LikeCount,Username\nhi,2,7,v\nyo,3,8,w\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(text)
+    got = read_posts_csv(spark, scratch).orderBy("row_seq").select("row_seq", "Tweet_Id", "Username", "Text", "LikeCount").collect()
+    assert [tuple(r) for r in got] == [(0, "1", "u", "hello", None), (1, "2", "v", "hi", 7), (2, "3", "w", "yo", 8)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
@@ -55,50 +56,58 @@ def test_trending_hashtags_stream_equals_batch(spark, folder):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
-def test_trending_users_writes_markers_and_survives_restart(spark, scratch):
-    where = data_dir("sf0.001")
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    decoded_path = os.path.join(scratch, "decoded")
-    for _ in range(2):
-        records = stream_table(spark, where, "post_records")
-        jobs.start_decode(records, decoded_path, os.path.join(scratch, "ckpt_decode"), trigger="availableNow").awaitTermination()
-        q = jobs.start_trending_users(jobs.decoded_stream(spark, decoded_path), out, ckpt, trigger="availableNow")
-        q.awaitTermination()
-    rows = spark.read.schema("ReactionCount bigint, event_time timestamp, Username string").json(out)
-    assert rows.count() == rows.distinct().count() > 0
-    folders = [d for d, _, files in os.walk(out) if any(f.endswith(".json") for f in files)]
-    assert folders and all(os.path.exists(os.path.join(d, "_SUCCESS")) for d in folders)
+RECORD_ARROW = pa.schema([("sequence_number", pa.string()), ("shard_id", pa.string()), ("partition_key", pa.string()),
+                          ("data", pa.binary()), ("arrival_time", pa.timestamp("us", tz="UTC")),
+                          ("read_time", pa.timestamp("us", tz="UTC"))])
 
 
-def test_redelivery_in_a_later_batch_counts_once(spark, scratch):
-    import json
+def _deliver(folder, i, rows):
+    """One file of made-up records: (shard, sequence number, hour read, author, event time or None for bad JSON)."""
+    cols = {name: [] for name in RECORD_ARROW.names}
+    for shard, seq, read, author, event in rows:
+        post = {"Tweet_Id": seq, "Username": author, "ReplyCount": 1, "RetweetCount": 0, "LikeCount": 0, "QuoteCount": 0,
+                "hashtag": "['#a']", "event_time": event}
+        t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=read)
+        for name, value in zip(cols, (seq, shard, "k", json.dumps(post).encode() if event else b"{'a':1}", t, t)):
+            cols[name].append(value)
+    path = os.path.join(folder, "post_records.parquet", f"part-{i}.parquet")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(pa.table(cols, schema=RECORD_ARROW), path)
+    os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
-    # Made-up records for the test: one post, then the same record redelivered in a later file.
-    payload = json.dumps({"Tweet_Id": "1", "Username": "u", "ReplyCount": 1, "RetweetCount": 1, "LikeCount": 1,
-                          "QuoteCount": 1, "event_time": "2024-01-01T00:10:00.000Z"}).encode()
-    closer = json.dumps({"Tweet_Id": "2", "Username": "v", "ReplyCount": 0, "RetweetCount": 0, "LikeCount": 0,
-                         "QuoteCount": 0, "event_time": "2024-01-01T05:00:00.000Z"}).encode()
-    data = os.path.join(scratch, "records")
-    os.makedirs(data)
-    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    batches = [[("7", payload)], [("7", payload)], [("8", closer)]]
-    schema = pa.schema([("sequence_number", pa.string()), ("shard_id", pa.string()), ("partition_key", pa.string()),
-                        ("data", pa.binary()), ("arrival_time", pa.timestamp("us", tz="UTC")),
-                        ("read_time", pa.timestamp("us", tz="UTC"))])
-    for i, rows in enumerate(batches):
-        cols = {"sequence_number": [r[0] for r in rows], "shard_id": ["s"] * len(rows), "partition_key": ["u"] * len(rows),
-                "data": [r[1] for r in rows], "arrival_time": [t] * len(rows), "read_time": [t] * len(rows)}
-        path = os.path.join(data, f"part-{i}.parquet")
-        pq.write_table(pa.table(cols, schema=schema), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(data)
-    decoded_path = os.path.join(scratch, "decoded")
-    jobs.start_decode(records, decoded_path, os.path.join(scratch, "ckpt_decode"), trigger="availableNow").awaitTermination()
-    decoded = jobs.decoded_stream(spark, decoded_path, max_files_per_trigger=1)
-    out = os.path.join(scratch, "out")
-    jobs.start_trending_users(decoded, out, os.path.join(scratch, "ckpt"), trigger="availableNow").awaitTermination()
-    got = spark.read.schema("ReactionCount bigint, event_time timestamp, Username string").json(out).collect()
-    assert [(r.Username, r.ReactionCount) for r in got] == [("u", 4)]
+
+DELIVERIES = [
+    [("s1", "1", 1, "a", "2024-01-01T00:10:00.000Z"), ("s1", "2", 1, "", "2024-01-01T00:11:00.000Z"), ("s1", "9", 1, "x", None)],
+    # A shard read hours behind, a redelivery hours later, a rejected record again, and another shard's equal number.
+    [("s2", "3", 9, "slow", "2024-01-01T00:12:00.000Z"), ("s1", "1", 9, "a", "2024-01-01T00:10:00.000Z"), ("s1", "9", 9, "x", None)],
+    [("s2", "1", 3, "slow", "2024-01-01T00:13:00.000Z")],
+    [("s1", "4", 9, "b", "2024-01-01T05:00:00.000Z")],
+    [("s1", "1", 30, "a", "2024-01-01T00:10:00.000Z"), ("s1", "5", 30, "c", "2024-01-01T08:00:00.000Z")],
+]
+
+
+@pytest.mark.parametrize("runs", [1, 5])
+def test_lagging_and_redelivered_records_count_once_across_restarts(spark, scratch, runs):
+    base = os.path.join(scratch, "trends")
+    for i, rows in enumerate(DELIVERIES):
+        _deliver(scratch, i, rows)
+        if runs == 5 or i == 4:
+            users = streams.hourly_trending_users_job(spark, scratch, base)
+    got = sorted((r.event_time.hour, r.Username, r.ReactionCount) for r in users.collect())
+    assert got == [(1, "", 1), (1, "a", 1), (1, "slow", 2), (6, "b", 1)]
+    rejected = jobs.quarantined(spark.read.parquet(f"{base}/quarantine")).collect()
+    assert [(r.sequence_number, r.reason, r.read_time.hour) for r in rejected] == [("9", "bad_json", 1)]
+    folders = [d for d, _, files in os.walk(f"{base}/users") if any(f.endswith(".json") for f in files)]
+    assert folders and all(os.path.exists(os.path.join(d, "_SUCCESS")) for d in folders)
+
+
+def test_a_second_archive_delivery_keeps_earlier_rows(spark, scratch):
+    data, out = os.path.join(scratch, "posts"), os.path.join(scratch, "archive")
+    for n in (3, 5):
+        _one_row_files(data, [dt.datetime(2024, 1, 1, 0, i) for i in range(n)])
+        posts = spark.readStream.schema(POST_SCHEMA).parquet(data)
+        jobs.archive_stream(posts, out, os.path.join(scratch, "ckpt"), trigger="availableNow").awaitTermination()
+    assert sorted(r.Tweet_Id for r in spark.read.json(out).select("Tweet_Id").collect()) == ["0", "1", "2", "3", "4"]
 
 
 def _one_row_files(folder, times):
@@ -135,15 +144,12 @@ def test_late_rows_follow_the_watermark(spark, scratch):
     _one_row_files(data, LATE_SEQUENCE)
     posts = spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(data)
     counts = jobs.posts_per_window_stream(posts)
-    q = jobs.start_append(counts, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), "availableNow")
+    q = jobs.start_copy(counts, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), "availableNow")
     q.awaitTermination()
     dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress if p["stateOperators"])
     got = {r.event_time: r.TweetCount for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
     assert got == {dt.datetime(2024, 1, 1, 0, 1): 3, dt.datetime(2024, 1, 1, 0, 2): 2}
     assert dropped == 1
-    batch = spark.read.parquet(data)
-    model = watermark_drops(batch, delay_ms=5000, size="1 minute", batch_rows=1).collect()
-    assert [r.row_seq for r in model] == [5]
 
 
 def test_watermark_drops_per_row(spark):

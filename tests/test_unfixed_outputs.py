@@ -18,7 +18,8 @@ def test_learned_scores_find_the_injected_dips(spark, folder):
     rows = signal.learned_signal_anomaly_scores(spark, where).collect()
     dip = [r for r in rows if 241 <= r.time % 36000 <= 259 and r.value == -17.0]
     assert dip and all(r.is_anomaly for r in dip)
-    normal = [r for r in rows if abs(r.value - (10 + 10 * math.sin((r.time / 100) % 360))) < 1.0]
+    assert all(r.score is None and not r.is_anomaly for r in rows if r.value is None)
+    normal = [r for r in rows if r.value is not None and abs(r.value - (10 + 10 * math.sin((r.time / 100) % 360))) < 1.0]
     false_flags = sum(1 for r in normal if r.is_anomaly)
     assert false_flags <= 0.02 * len(normal)
 

@@ -11,7 +11,6 @@ from trendlens.functions.text import (
 )
 from trendlens.functions.time import (
     parse_datetime,
-    parse_datetime_strict,
     post_time,
     timestamp_text,
     to_millis_precision,
@@ -29,7 +28,6 @@ __all__ = [
     "lower_hashtags",
     "strip_tag",
     "parse_datetime",
-    "parse_datetime_strict",
     "post_time",
     "timestamp_text",
     "to_millis_precision",

@@ -27,11 +27,6 @@ def parse_datetime(col, require_offset: bool = True) -> Column:
     return F.try_to_timestamp(text, F.lit(DATETIME_PATTERN))
 
 
-def parse_datetime_strict(col) -> Column:
-    """Like :func:`parse_datetime` but raises on text that does not parse."""
-    return F.to_timestamp(as_col(col), DATETIME_PATTERN)
-
-
 def post_time(event_time="event_time", datetime="Datetime") -> Column:
     """Time of a post: its event time, else its Datetime text read with its offset."""
     return F.coalesce(as_col(event_time), parse_datetime(datetime))

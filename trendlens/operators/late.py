@@ -56,29 +56,17 @@ def watermark_drops(
     ts: str = "event_time",
     order: str = "row_seq",
     key: str = "Tweet_Id",
-    batch_rows: int | None = None,
     block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Rows a watermarked windowed aggregation drops as late.
 
     The watermark is the largest event time seen so far minus ``delay_ms``; a
     row is dropped when its window has already closed, i.e. its window end is
-    at or before the watermark. With ``batch_rows`` unset the watermark moves
-    with every row, as in a record-at-a-time engine. With ``batch_rows`` the
-    input is read as micro-batches of that many consecutive positions and the
-    rule of Structured Streaming applies: late rows are filtered with the
-    watermark computed two batches earlier. Rows without an event time are
-    skipped first. Returns (order, key, ts, window_end, watermark).
+    at or before the watermark. The watermark moves with
+    every row. Rows without an event time are skipped first. Returns (order, key, ts, window_end, watermark).
     """
     base = df.select(order, key, ts).where(F.col(ts).isNotNull())
     base = base.withColumn("window_end", F.window(ts, size).end)
-    if batch_rows is None:
-        marked = with_prior_max(base, ts, order, block).withColumn("watermark", _minus_ms("prior_max", delay_ms))
-    else:
-        batched = base.withColumn("_batch", F.floor(F.col(order) / batch_rows))
-        batch_max = batched.groupBy("_batch").agg(F.max(ts).alias("_max"))
-        two_before = Window.orderBy("_batch").rangeBetween(Window.unboundedPreceding, -2)
-        late_wm = batch_max.select("_batch", F.max("_max").over(two_before).alias("_seen"))
-        marked = batched.join(late_wm, "_batch").withColumn("watermark", _minus_ms("_seen", delay_ms))
+    marked = with_prior_max(base, ts, order, block).withColumn("watermark", _minus_ms("prior_max", delay_ms))
     dropped = marked.where(F.col("window_end") <= F.col("watermark"))
     return dropped.select(order, key, ts, "window_end", "watermark")

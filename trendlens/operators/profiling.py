@@ -209,11 +209,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
-    return per_column.select(
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return every.join(per_column, "column_name", "left").select(
         "column_name",
         _type_names(df)[F.col("column_name")].alias("data_type"),
-        "null_count",
-        "distinct_count",
+        F.coalesce("null_count", F.lit(0)).alias("null_count"),
+        F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
     )
 
 

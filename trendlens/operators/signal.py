@@ -102,7 +102,7 @@ def learned_anomaly_scores(
     window partition is bounded no matter how large a series is, and the fit
     and the scale share one partitioning: one shuffle, no join.
     """
-    pts = signal.where(F.col("value").isNotNull()).select("series", "time", "value")
+    pts = signal.select("series", "time", "value")
     own = F.floor(F.col("time") / block)
     halo = F.array_distinct(
         F.array(own, F.floor((F.col("time") - radius) / block), F.floor((F.col("time") + radius) / block))
@@ -116,5 +116,5 @@ def learned_anomaly_scores(
     fitted = fitted.withColumn("_mad", F.percentile(F.when(mine, F.abs("residual")), 0.5).over(part)).where(mine)
     score = F.abs("residual") / F.greatest(F.lit(1.4826) * F.col("_mad"), F.lit(1e-9))
     return fitted.select(
-        "series", "time", "value", "expected", "residual", score.alias("score"), (score > threshold).alias("is_anomaly")
+        "series", "time", "value", "expected", "residual", score.alias("score"), F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly")
     )

@@ -21,11 +21,6 @@ def with_post_time(posts: DataFrame, name: str = "post_time") -> DataFrame:
     return posts.withColumn(name, post_time())
 
 
-def with_event_time(stream: DataFrame, delay: str = "5 seconds", ts: str = "event_time") -> DataFrame:
-    """Watermark ``ts`` with ``delay`` of tolerated disorder; later rows for closed windows are dropped."""
-    return stream.withColumn(ts, F.col(ts).cast("timestamp")).withWatermark(ts, delay)
-
-
 def explode_hashtags(df: DataFrame, ts: str = "event_time", trim: bool = False, drop_empty: bool = False) -> DataFrame:
     """One row per tag occurrence with the row's time; a null or empty tag list gives no row."""
     return df.select(F.col(ts), F.explode(clean_hashtags("hashtag", trim=trim, drop_empty=drop_empty)).alias("hashtag"))
@@ -105,22 +100,20 @@ def earliest_window_leaders(windowed: DataFrame, metric: str = "TotalReactions",
     return top_k(windowed, [F.asc("window_end"), F.desc_nulls_last(metric), F.asc(key)], k)
 
 
-def top_user_top_tweet(posts: DataFrame) -> DataFrame:
-    """The author with the most reactions overall and that author's most reacted row.
+def top_user_top_tweet(posts: DataFrame, per: str | None = None) -> DataFrame:
+    """The author with the most reactions and that author's most reacted row, overall or per value of ``per``.
 
-    One aggregation gives every author's total together with the author's best
-    row (largest reactions, nulls last, then smallest row_seq); the global
-    winner is then a top-1 over one row per author.
+    Authors are totalled from the counters alone, each with the position of its
+    best row (largest reactions, nulls last, then smallest row_seq). Only the
+    winners' rows are then read for their id and text.
     """
-    scored = posts.select(
-        "Username", "row_seq", "Tweet_Id", "Text", reactions().alias("ReactionCount")
-    )
-    best_row_key = F.struct(
-        F.col("ReactionCount").isNotNull(), F.coalesce("ReactionCount", F.lit(0)), -F.col("row_seq")
-    )
-    per_user = scored.groupBy("Username").agg(
-        F.sum("ReactionCount").alias("TotalReactions"),
-        F.max_by(F.struct("row_seq", "Tweet_Id", "Text", "ReactionCount"), best_row_key).alias("best"),
+    groups = [per] if per else []
+    scored = posts.select(*groups, "Username", "row_seq", reactions().alias("ReactionCount"))
+    best = F.max(F.struct(F.col("ReactionCount").isNotNull(), F.col("ReactionCount"), (-F.col("row_seq")).alias("back")))
+    authors = scored.groupBy(*groups, "Username").agg(F.sum("ReactionCount").alias("TotalReactions"), best.alias("best"))
+    order = [F.desc_nulls_last("TotalReactions"), F.asc("Username")]
+    winners = rank_within(authors, groups, order, 1).drop("rank") if per else authors.orderBy(*order).limit(1)
+    found = winners.select(*groups, "Username", "TotalReactions", (-F.col("best.back")).alias("row_seq"), "best.ReactionCount")
+    return found.join(posts.select("row_seq", "Tweet_Id", "Text"), "row_seq").select(
+        *groups, "Username", "TotalReactions", "row_seq", "Tweet_Id", "Text", "ReactionCount"
     )
-    winner = per_user.orderBy(F.desc_nulls_last("TotalReactions"), F.asc("Username")).limit(1)
-    return winner.select("Username", "TotalReactions", "best.row_seq", "best.Tweet_Id", "best.Text", "best.ReactionCount")

@@ -205,6 +205,23 @@ ORDER BY s.ReactionCount DESC NULLS LAST, s.row_seq LIMIT 1
 """
 
 
+def top_user_top_post_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The author with the most reactions in each hour, and that author's most reacted post of the hour."""
+    timed = trends.with_post_time(_posts(spark, folder)).where("post_time IS NOT NULL")
+    return trends.top_user_top_tweet(timed.withColumn("window_end", F.window("post_time", "1 hour").end), per="window_end")
+
+
+TOP_USER_TOP_POST_PER_HOUR_SQL = f"""
+WITH p AS (SELECT *, {REACTIONS} AS r, {hour_end('ts')} AS window_end
+           FROM (SELECT *, {POST_TIME_UTC} AS ts FROM posts) WHERE ts IS NOT NULL),
+t AS (SELECT window_end, Username, CAST(sum(r) AS BIGINT) AS total FROM p GROUP BY ALL),
+w AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY window_end ORDER BY total DESC NULLS LAST, Username) = 1)
+SELECT w.window_end, w.Username, w.total AS TotalReactions, p.row_seq, p.Tweet_Id, p.Text, CAST(p.r AS BIGINT) AS ReactionCount
+FROM w JOIN p ON p.window_end = w.window_end AND p.Username IS NOT DISTINCT FROM w.Username
+QUALIFY row_number() OVER (PARTITION BY w.window_end ORDER BY p.r DESC NULLS LAST, p.row_seq) = 1
+"""
+
+
 # ---------------------------------------------------------------- rankings
 
 def top_hashtag_lists(spark: SparkSession, folder: str) -> DataFrame:

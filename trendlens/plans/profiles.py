@@ -95,8 +95,14 @@ def approx_profile_post_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Null count of every posts column over the cleaned posts."""
-    return profiling.missing_counts(_clean(spark, folder).select(*POST_COLUMNS))
+    """Null count of every posts column over the cleaned posts.
+
+    Values become flags before repeats are dropped, so no text is shuffled.
+    """
+    valid = cleaning.drop_invalid_datetimes(_posts(spark, folder))
+    flags = [F.when(F.col(c).isNotNull(), F.lit(True)).alias(c) for c in POST_COLUMNS]
+    first = cleaning.dedupe_first(valid.select(F.col("Tweet_Id").alias("_id"), F.col("row_seq").alias("_at"), *flags), "_id", "_at")
+    return profiling.missing_counts(first.select(*POST_COLUMNS))
 
 
 MISSING_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(

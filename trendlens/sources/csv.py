@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import functools
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,28 +23,38 @@ def _canonical(name: str) -> str:
     return "Tweet_Id" if name in POST_ID_HEADERS else name
 
 
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files of ``path`` by their column names in order: one short row per file reaches the driver."""
+    lines = spark.read.text(path).select(F.input_file_name().alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        names = tuple(_canonical(name) for name in next(csv.reader([row.header])))
+        groups.setdefault(names, []).append(unquote(row.file))
+    return groups or {tuple(name for name, _ in POST_FIELDS): [path]}
+
+
+def _read_group(spark: SparkSession, files: list[str], names: tuple[str, ...]) -> DataFrame:
+    """The text columns of files that share a header, with each row's file and position."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(files)
+    return rows.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
+
+
 def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed posts from headed CSV files, with ``row_seq`` = position in file order.
 
     Quoted fields may hold commas, doubled quotes, newlines and backslashes. An
     empty field is null; text such as ``NA``, ``null`` or ``007`` stays text and
-    white space is kept. The header decides the column order, and any of the
+    white space is kept. Each file's own header decides its column order, and any of the
     id headers ``Tweet Id``, ``Tweet_Id`` or ``TweetId`` is accepted; the
     declared schema then types every column (counters that are not integers
     become null). Files are ordered by name and rows keep their order inside
     each file; positions come from per-file row counts and offsets over the
     (small) table of files, so no single task numbers all rows.
     """
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
-    names = [_canonical(h) for h in header]
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = (
-        spark.read.schema(text_schema)
-        .options(**CSV_READ_OPTIONS)
-        .csv(path)
-        .withColumn("_file", F.input_file_name())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
+    groups = [_read_group(spark, files, names) for names, files in _headers(spark, path).items()]
+    raw = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+    names = set(raw.columns)
     per_file = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))

@@ -48,16 +48,13 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def write_partitioned_json(df: DataFrame, path: str, by: list[str], rebalance: bool = False) -> None:
+def write_partitioned_json(df: DataFrame, path: str, by: list[str]) -> None:
     """Write JSON under ``by`` partition folders, replacing only the partitions present in ``df``.
 
-    With ``rebalance`` rows are first spread by the partition columns, so each
-    folder is written by few tasks (few files) while adaptive execution still
-    splits a folder that holds a burst of rows. Input that is already clustered
-    by the partition columns (such as ranked windows) needs no rebalancing.
+    Only for partitions that are complete in ``df``, such as closed windows: rows
+    written to them earlier are replaced. Data that later deliveries add to is
+    appended by :func:`trendlens.streaming.jobs.archive_stream` instead.
     """
-    if rebalance:
-        df = df.hint("rebalance", *by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -151,5 +148,9 @@ def publish_partitions(df: DataFrame, path: str, by: list[str]) -> int:
     then include the window column so that a replay overwrites, and does not
     add to, what it wrote before.
     """
-    write_partitioned_json(df, path, by)
-    return mark_partitions(df.sparkSession, path, by, df)
+    df = df.persist()  # the few finished rows, not what they were made from
+    try:
+        write_partitioned_json(df, path, by)
+        return mark_partitions(df.sparkSession, path, by, df)
+    finally:
+        df.unpersist()
