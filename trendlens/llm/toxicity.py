@@ -133,8 +133,8 @@ def isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
         while len(levels) > 1 and levels[-2][0] / levels[-2][1] >= levels[-1][0] / levels[-1][1]:
             y, n, m = levels.pop()
             levels[-1] = [levels[-1][0] + y, levels[-1][1] + n, m]
-    # One made-up row of either kind keeps probabilities off 0 and 1.
-    return np.array([m for *_, m in levels]), np.array([(y + 0.5 * n / (n + 1)) / (n + 1) if 0 < y < n else (y + 0.5) / (n + 1) for y, n, _ in levels])
+    share, edge = np.array([y / n for y, n, _ in levels]), 0.5 / (len(labels) + 1)
+    return np.array([m for *_, m in levels]), np.clip(share, edge, 1 - edge)
 
 
 class ToxicityModel:

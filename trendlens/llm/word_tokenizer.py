@@ -17,10 +17,10 @@ class WordTokenizer:
 
     Exact for tokenizers that never join what stands on both sides of the space
     before a word, as byte-level and word-end BPE do. ``most_words`` bounds the
-    memory: beyond it the words are forgotten and learned again.
+    memory: beyond it, words not met since the last such moment are forgotten.
     """
 
-    def __init__(self, path: str, most_words: int = 700_000):
+    def __init__(self, path: str, most_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -28,6 +28,7 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._most = most_words
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -42,8 +43,10 @@ class WordTokenizer:
             for words in cut:
                 del words[0]
             if len(self._words) > self._most:
-                self._words.clear()
-            new = [word for word in set().union(*cut) if word not in self._words]
+                self._older, self._words = self._words, {}
+            unmet = [word for word in set().union(*cut) if word not in self._words]
+            self._words.update((word, self._older[word]) for word in unmet if word in self._older)
+            new = [word for word in unmet if word not in self._words]
             self._words.update(zip(new, self._encode([" " + word for word in new])))
             out += [head + b"".join(map(self._words.__getitem__, words)) for head, words in zip(heads, cut)]
         return out
