@@ -154,6 +154,8 @@ def test_query_views_and_conform_to_sink(spark):
 
     with pytest.raises(ValueError):
         conform_to_sink(out.drop("Username"), sink)
+    with pytest.raises(TypeError):
+        conform_to_sink(out, "Username string, ReactionCount bigint, event_time string")
 
 
 def test_each_csv_file_keeps_its_own_column_order(spark, scratch):

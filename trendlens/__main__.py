@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from trendlens.plans import costs, posts, profiles, records, signal, streams
+from trendlens.plans import costs, posts, profiles, records, signal, social, streams
 
-PLAN_MODULES = [posts, profiles, records, costs, signal, streams]
+PLAN_MODULES = [posts, profiles, records, costs, signal, social, streams]
 
 
 def jobs() -> dict:

@@ -9,7 +9,7 @@ each map task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions import clean_hashtags, post_time, reactions, timestamp_text
@@ -95,6 +95,19 @@ def trending_hashtags(windowed: DataFrame, k: int = 5) -> DataFrame:
     return rank_within(windowed, ["window_end"], [F.desc("hashtag_counts"), F.asc("hashtag")], k)
 
 
+def rising_hashtags(hourly: DataFrame, k: int = 5, hours: int = 24) -> DataFrame:
+    """Top ``k`` tags of each hour by how far they rise above their own hourly average of the ``hours`` before.
+
+    ``hourly`` holds one row per tag and hour, so a tag's history is as short as
+    the time covered, however often it is used. Hours without the tag count as 0.
+    """
+    seconds = F.unix_timestamp("window_end")
+    before = Window.partitionBy("hashtag").orderBy(seconds).rangeBetween(-3600 * hours, -3600)
+    prior = hourly.withColumn("prior_counts", F.coalesce(F.sum("hashtag_counts").over(before), F.lit(0)))
+    rise = F.col("hashtag_counts") * hours - F.col("prior_counts")
+    return rank_within(prior.where(rise > 0), ["window_end"], [F.desc(rise), F.asc("hashtag")], k)
+
+
 def earliest_window_leaders(windowed: DataFrame, metric: str = "TotalReactions", key: str = "Username", k: int = 3) -> DataFrame:
     """The literal global top: the first ``k`` rows by window end, then falling metric."""
     return top_k(windowed, [F.asc("window_end"), F.desc_nulls_last(metric), F.asc(key)], k)

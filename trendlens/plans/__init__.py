@@ -11,6 +11,8 @@
 - ``streams``: the streaming jobs run to the end of the available input
   (record-stream trends, rolling windows, monitors, leaderboards, start
   positions, the archive) and the late-row report.
+- ``social``: conversations, tags used together, rising tags and influence by
+  mentions.
 - ``signal`` and ``costs``: anomaly episodes, the learned anomaly score, and
   cost roll-ups and report flattening.
 

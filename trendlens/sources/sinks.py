@@ -7,11 +7,15 @@ a lost executor or a replayed micro-batch never duplicates output.
 
 from __future__ import annotations
 
+import logging
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
 # CSV dialect for post files: header row, '"' quotes fields and escapes itself, so a
@@ -146,11 +150,14 @@ def publish_partitions(df: DataFrame, path: str, by: list[str]) -> int:
     Meant for closed windows only (append-mode output of a watermarked
     aggregation), where each partition is complete once written; ``by`` must
     then include the window column so that a replay overwrites, and does not
-    add to, what it wrote before.
+    add to, what it wrote before. Logs and returns the number of folders.
     """
+    started = time.monotonic()
     df = df.persist()  # the few finished rows, not what they were made from
     try:
         write_partitioned_json(df, path, by)
-        return mark_partitions(df.sparkSession, path, by, df)
+        folders = mark_partitions(df.sparkSession, path, by, df)
+        log.info("published %d folders by %s to %s in %.1f s", folders, ", ".join(by), path, time.monotonic() - started)
+        return folders
     finally:
         df.unpersist()
