@@ -5,18 +5,23 @@ from __future__ import annotations
 import functools
 import os
 import re
-
-import numpy as np
+import struct
 
 #: A text is cut before each space that a word follows; the space stays with the word.
 _CUT = re.compile(r" (?=\S)")
+#: The letters of ASCII and Latin-1: tokenizers treat each by itself, whatever stands beside it.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
+#: The plain letters that begin a word, if punctuation, a line end or nothing follows them.
+_PLAIN = re.compile(rf" [{_LETTERS}]+(?=[!-/:-@\[-`{{-~\n]|\Z)")
 
 
 class WordTokenizer:
     """Encodes texts as the tokenizer would, remembering the ids of words already seen.
 
     Exact for tokenizers that never join what stands on both sides of the space
-    before a word, as byte-level and word-end BPE do. ``most_words`` bounds the
+    before a word, as byte-level and word-end BPE do. Words of plain letters go
+    straight to the tokenizer's model, in the form that its other steps would
+    give them; all else passes through the whole tokenizer. ``most_words`` bounds the
     memory: beyond it, words not met since the last such moment are forgotten.
     """
 
@@ -26,13 +31,32 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        space = self._form(" a").removesuffix("a")
+        self._forms = {ord(c): self._form(" " + c).removeprefix(space) for c in _LETTERS} | {ord(" "): space}
         self._most = most_words
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def _form(self, text: str) -> str:
+        """One word as the model gets to see it."""
+        steps = self._tokenizer.normalizer
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(steps.normalize_str(text) if steps else text)[0][0]
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, each with the space before it."""
+        plain = [m.end() if (m := _PLAIN.match(word)) else 0 for word in words]
+        rests = list({word[end:] for word, end in zip(words, plain)})
+        known = dict(zip(rests, self._encode(rests)))
+        out, tokenize, forms = [], self._model.tokenize, self._forms
+        for word, end in zip(words, plain):
+            ids = [token.id for token in tokenize(word[:end].translate(forms))] if end else []
+            out.append(struct.pack(f"<{len(ids)}I", *ids) + known[word[end:]])
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -47,7 +71,7 @@ class WordTokenizer:
             unmet = [word for word in set().union(*cut) if word not in self._words]
             self._words.update((word, self._older[word]) for word in unmet if word in self._older)
             new = [word for word in unmet if word not in self._words]
-            self._words.update(zip(new, self._encode([" " + word for word in new])))
+            self._words.update(zip(new, self._encode_words([" " + word for word in new])))
             out += [head + b"".join(map(self._words.__getitem__, words)) for head, words in zip(heads, cut)]
         return out
 
