@@ -1,8 +1,11 @@
 """Raking against targets worked out by hand, and sampling by the fitted rates."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from trendlens.llm.mixing import mix, mixed_documents
+from trendlens.llm.mixing import mix, mixed_documents, raked
 
 
 def test_marginals_reach_their_targets(spark):
@@ -19,6 +22,38 @@ def test_marginals_reach_their_targets(spark):
     assert abs(drawn - sum(got.values())) < 0.05 * 300000
 
 
+def test_every_total_is_near_its_target_with_many_sources(spark):
+    draw = random.Random(3)
+    rows = []
+    for source in range(80):
+        size = 1000 * (40 if source == 0 else draw.uniform(0.2, 2))
+        rows += [
+            (f"s{source}", f"l{lang}", f"t{topic}", size * draw.random() * (10 if lang == source % 6 else 1))
+            for lang in range(6) for topic in range(3)
+        ]
+    cells = spark.createDataFrame(rows, "_source string, _lang string, _topic string, tokens double")
+    got = raked(cells, 0.5, {"source": 0.7, "lang": 0.7, "topic": 1.0}).collect()
+    assert len(got) == len(rows) and all(0 < r.weight <= r.tokens for r in got)
+    for name, power in (("_source", 0.7), ("_lang", 0.7), ("_topic", 1.0)):
+        there, kept = Counter(), Counter()
+        for r in got:
+            there[r[name]] += r.tokens
+            kept[r[name]] += r.weight
+        low, high = 0.0, 1e6
+        for _ in range(200):  # the rate at which the targets, none above what is there, add up to half
+            rate = (low + high) / 2
+            short = sum(min(n, rate * n**power) for n in there.values()) < 0.5 * sum(there.values())
+            low, high = (rate, high) if short else (low, rate)
+        assert all(abs(kept[k] / min(n, rate * n**power) - 1) < 0.003 for k, n in there.items())
+
+
+def test_contradicting_targets_come_to_an_end(spark):
+    rows = [("a", "en", "x", 9000.0), ("b", "de", "x", 500.0), ("c", "de", "x", 500.0), ("d", "de", "y", 10.0)]
+    cells = spark.createDataFrame(rows, "_source string, _lang string, _topic string, tokens double")
+    got = raked(cells, 0.5, {"source": 0.5, "lang": 0.9, "topic": 1.0}).collect()
+    assert len(got) == 4 and all(0 < r.weight <= r.tokens for r in got)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None, None), (1, "", "en", "a", 0), (1, "", "en", "a", 0), (2, "x | y" * 5000, "en", "a", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, tokens int")

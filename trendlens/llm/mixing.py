@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.storage import stored
 
 #: Topics by the first pattern a text holds; "prose" if it holds none.
 TOPICS = {"tables": r" \| ", "licences": r"(?i)licen[sc]e|copyright", "contacts": r"[\w.]@\w", "code": r"[{};]"}
-#: Targets are each value's share of tokens to this power: below 1 they favour the small.
+#: Targets go by each value's share of tokens to this power: below 1 they favour the small.
 TEMPER = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 
 
@@ -27,32 +29,75 @@ def with_cells(docs: DataFrame, topics: dict[str, str] = TOPICS) -> DataFrame:
     )
 
 
-def raked(cells: DataFrame, keep: float, temper: dict[str, float], sweeps: int = 30, near: float = 0.002) -> DataFrame:
+def _totals(cells: DataFrame, names: Iterable[str], *columns: str) -> DataFrame:
+    """The sums of ``columns`` for each source, language and topic: kind and value say for which."""
+    places = F.array(*(F.struct(F.lit(name).alias("kind"), F.col(f"_{name}").alias("value")) for name in names))
+    return cells.select(F.explode(places).alias("_at"), *columns).groupBy("_at.kind", "_at.value").agg(*(F.sum(c).alias(c) for c in columns))
+
+
+def _by_kind(values: dict[str, float]) -> Column:
+    return F.create_map(*(F.lit(x) for name, value in values.items() for x in (name, float(value))))[F.col("kind")]
+
+
+def _targets(cells: DataFrame, keep: float, temper: dict[str, float]) -> DataFrame:
+    """kind, value and target of each source, language and topic.
+
+    Targets of a kind add up to ``keep`` of all tokens. None is above the tokens
+    there are: what a small value lacks is shared out among the others.
+    """
+    sums = stored(_totals(cells, temper, "tokens").withColumn("part", F.pow("tokens", _by_kind(temper))), "mix_totals")
+    rates, used_up = dict.fromkeys(temper, 0.0), None
+    while True:
+        fair = F.col("part") * _by_kind(rates)
+        full = fair >= F.col("tokens")
+        found = sums.groupBy("kind").agg(
+            F.sum("tokens").alias("all"),
+            F.sum(F.when(full, F.col("tokens")).otherwise(0.0)).alias("taken"),
+            F.sum(F.when(~full, F.col("part")).otherwise(0.0)).alias("open"),
+            F.count_if(full).alias("full"),
+        ).collect()
+        if used_up == (used_up := {r["kind"]: r["full"] for r in found}):
+            return stored(sums.select("kind", "value", F.least("tokens", fair).alias("target")), "mix_targets")
+        for r in found:
+            if r["open"]:
+                rates[r["kind"]] = max(rates[r["kind"]], (keep * r["all"] - r["taken"]) / r["open"])
+
+
+def raked(cells: DataFrame, keep: float, temper: dict[str, float], near: float = 0.002) -> DataFrame:
     """``cells`` (_source, _lang, _topic, tokens) with ``weight``: tokens to keep, at most those there are.
 
     Weights are scaled to the target of each source, then language, then topic,
-    over and over until a sweep changes the kept tokens of no cell by more than
-    ``near`` of the total.
+    over and over until every one of these totals is within ``near`` of its
+    target, as a share of the target. Targets can contradict each other, as when
+    a source has one language only; then sweeps end once they no longer move any total.
     """
-    current = stored(cells.withColumn("weight", F.col("tokens") * keep), "mix_cells")
-    total = current.agg(F.sum("tokens")).first()[0] or 0.0
-    targets = {}
-    for name, power in temper.items():
-        sums = current.groupBy(f"_{name}").agg(F.pow(F.sum("tokens") / F.lit(total or 1.0), F.lit(power)).alias("part"))
-        whole = sums.agg(F.sum("part")).first()[0] or 1.0
-        targets[name] = stored(sums.select(f"_{name}", (F.col("part") * (keep * total / whole)).alias("target")), f"mix_{name}_targets")
-    for _ in range(sweeps):
-        fitted = current.withColumnRenamed("weight", "_before").withColumn("weight", F.col("_before"))
+    # A cell's scaled tokens may exceed its tokens: it is full then, and its surplus tells when it no longer is.
+    current = stored(cells.withColumn("_scaled", F.col("tokens") * keep).withColumn("weight", F.least("tokens", "_scaled")), "mix_cells")
+    targets = _targets(current, keep, temper)
+    while True:
+        fitted = current.withColumnRenamed("weight", "_before")
         for name in temper:
-            sums = fitted.groupBy(f"_{name}").agg(F.sum("weight").alias("_sum")).join(targets[name], f"_{name}")
-            factor = F.col("target") / F.greatest("_sum", F.lit(1e-9))
-            fitted = fitted.join(sums, f"_{name}").withColumn("weight", F.least("tokens", F.col("weight") * factor)).drop("_sum", "target")
-        fitted = stored(fitted, "mix_sweep")
-        moved = fitted.agg(F.max(F.abs(F.col("weight") - F.col("_before")))).first()[0] or 0.0
-        current = fitted.drop("_before")
-        if moved <= near * total:
-            break
-    return current
+            full = F.when(F.col("_scaled") >= F.col("tokens"), F.col("tokens")).otherwise(0.0)
+            sums = fitted.groupBy(f"_{name}").agg(F.sum(F.least("tokens", "_scaled")).alias("_sum"), F.sum(full).alias("_full"))
+            wanted = targets.where(F.col("kind") == name).select(F.col("value").alias(f"_{name}"), "target")
+            free = F.col("_sum") - F.col("_full")
+            # Full cells can't grow, so the others have to make up the whole difference.
+            factor = F.when(
+                (F.col("_sum") < F.col("target")) & (free > F.col("_sum") * 1e-6), (F.col("target") - F.col("_full")) / free
+            ).otherwise(F.col("target") / F.greatest("_sum", F.lit(1e-9)))
+            factors = sums.join(wanted, f"_{name}").select(f"_{name}", factor.alias("_factor"))
+            scaled = F.least(F.col("_scaled") * F.col("_factor"), F.col("tokens") * 1e6)
+            fitted = fitted.join(factors, f"_{name}").withColumn("_scaled", scaled).drop("_factor")
+        current = stored(fitted.withColumn("weight", F.least("tokens", "_scaled")), "mix_sweep")
+        off, moved = (
+            _totals(current, temper, "weight", "_before")
+            .join(targets, ["kind", "value"])
+            .agg(*(F.max(F.abs(F.col("weight") - F.col(c)) / F.greatest(c, F.lit(1e-9))) for c in ("target", "_before")))
+            .first()
+        )
+        current = current.drop("_before")
+        if (off or 0.0) <= near or moved <= near / 50:
+            return current.drop("_scaled")
 
 
 def mixed_documents(docs: DataFrame, keep: float = 0.7, temper: dict[str, float] = TEMPER, seed: int = 42) -> DataFrame:
