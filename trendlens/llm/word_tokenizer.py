@@ -30,7 +30,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         space = self._form(" a").removesuffix("a")
         self._forms = {ord(c): self._form(" " + c).removeprefix(space) for c in _LETTERS} | {ord(" "): space}
