@@ -1,5 +1,7 @@
 """Merkle audits against record-by-record comparison; the damage is made up for the test."""
 
+from hashlib import sha256
+
 from trendlens.llm.fixity import audit
 
 
@@ -19,3 +21,13 @@ def test_finds_exactly_the_damaged_records(spark):
     assert audit(same, same.repartition(5)).count() == 0
     assert audit(same.limit(0), same.limit(0)).count() == 0
     assert audit(same, same.limit(0)).count() == 401
+
+
+def test_every_record_at_a_shared_offset_counts(spark):
+    bodies = sorted((f"record {i}".encode() for i in range(12)), key=lambda body: sha256(body).digest())
+    schema = "archive string, offset long, record binary"
+    original, replica = (
+        spark.createDataFrame([("a.warc", None, body) for body in some], schema)
+        for some in ([b for b in bodies if b != bodies[5]], [b for b in bodies if b != bodies[7]])
+    )
+    assert [(r.archive, r.offset, r.fault) for r in audit(original, replica).collect()] == [("a.warc", 0, "altered")]

@@ -17,8 +17,8 @@ def record_hashes(records: DataFrame) -> DataFrame:
     """Leaves of the tree: one per archive and offset, with the record's length, digest and place.
 
     Needs archive, offset and record (bytes); nulls count as empty text, offset
-    0 and no bytes. Records repeated at one offset share a leaf that tells how
-    many there are.
+    0 and no bytes. Records repeated at one offset share a leaf whose digest
+    covers each of them.
     """
     body = F.coalesce("record", F.lit(b""))
     hashed = records.select(
@@ -27,8 +27,10 @@ def record_hashes(records: DataFrame) -> DataFrame:
         F.length(body).cast("long").alias("length"),
         F.sha2(body, 256).alias("digest"),
     )
+    # Sums of the digests' 32-bit words depend on every record but not on their order, and need no list of them.
+    words = [F.sum(F.conv(F.substring("digest", at, 8), 16, 10).cast("long")) for at in range(1, 65, 8)]
     same = hashed.groupBy("archive", "offset").agg(
-        F.max("length").alias("length"), F.concat_ws(":", F.count("*"), F.min("digest"), F.max("digest")).alias("digest")
+        F.max("length").alias("length"), F.concat_ws(":", F.count("*"), *words).alias("digest")
     )
     span = F.floor(F.col("offset") / RANGE)
     return (
