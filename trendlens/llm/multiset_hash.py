@@ -12,8 +12,9 @@ MODULUS = (1 << 62) - 1
 SEEDS, SHIFTS, LANE = 2, 21, (1 << 20) - 1
 UNIT = 1 | 1 << 21 | 1 << 42
 LANES = LANE * UNIT
-#: Characters in a piece of a paragraph.
-PIECE = 24
+#: A piece of a paragraph ends after a word that ends in one of these characters, about every 25 characters,
+#: or after a clause in scripts without spaces. So an edit changes only the pieces it touches.
+PIECE = r"[^\n]+?(?:[dly0-2.,;:!?](?= )|[。，、；：！？]|(?=\n)|\z)"
 WORDS = 1 + EXACT + SEEDS * SHIFTS
 
 
@@ -25,11 +26,11 @@ def with_vector(docs: DataFrame, text: str, into: str) -> DataFrame:
     """``docs`` with ``into``: the fingerprint of column ``text`` as an array of WORDS longs.
 
     A paragraph (line) adds a vector made from its hash and from the hashes of
-    its pieces of PIECE characters, so the sum does not depend on the order of
-    paragraphs. Null counts as empty, which has one empty paragraph.
+    its pieces, so the sum does not depend on the order of paragraphs. Null counts as empty,
+    which has one empty paragraph.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    pieces = F.regexp_extract_all(whole, F.lit(f"[^\\n]{{1,{PIECE}}}"), F.lit(0))
+    pieces = F.regexp_extract_all(whole, F.lit(PIECE), F.lit(0))
     cut = docs.withColumn("_paragraphs", F.split(whole, "\n")).withColumn("_pieces", F.transform(pieces, lambda p: F.xxhash64(p)))
     for seed in range(1, SEEDS):
         cut = cut.withColumn(f"_pieces{seed}", F.transform("_pieces", lambda h: F.xxhash64(F.lit(seed), h)))
