@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import block_naming, mixing, packing, quality, secret_spans, simhash, token_files, toxicity
+from trendlens.llm import block_naming, inner_product_search, mixing, packing, quality, secret_spans, simhash, token_files, toxicity
 from trendlens.llm.samples import id_remainder
 
 
@@ -83,3 +83,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     network = quality.train(docs, table(spark, folder, "labels"), id_remainder(4) != 2)
     scored = docs.select("doc_id", (id_remainder(4) == 2).alias("held_out"), quality.score(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products, among all embeddings, of every fiftieth one."""
+    return inner_product_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
