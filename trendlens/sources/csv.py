@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import csv
-import functools
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.session import run_dir
 from trendlens.sources.sinks import CSV_READ_OPTIONS, write_table
 from trendlens.sources.tables import POST_FIELDS
 
@@ -18,59 +17,146 @@ POST_ID_HEADERS = ["Tweet Id", "Tweet_Id", "TweetId"]
 
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
+# How one record's text is read; the header and line breaks are dealt with before.
+RECORD_OPTIONS = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "multiLine")}
 
-def _canonical(name: str) -> str:
-    return "Tweet_Id" if name in POST_ID_HEADERS else name
+#: A run of a file that one task reads, as the scan splits it.
+BLOCK = ["file", "start", "length"]
 
 
-def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Files of ``path`` by their column names in order: one short row per file reaches the driver."""
-    lines = spark.read.text(path).select(F.input_file_name().alias("file"), "value", F.monotonically_increasing_id().alias("at"))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
-        names = tuple(_canonical(name) for name in next(csv.reader([row.header])))
-        groups.setdefault(names, []).append(unquote(row.file))
-    return groups or {tuple(name for name, _ in POST_FIELDS): [path]}
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its block and ``at``, which counts the lines of a block up by one."""
+    place = [F.col(f"_metadata.{c}") for c in ("file_path", "file_block_start", "file_block_length")]
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*(c.alias(n) for c, n in zip(place, BLOCK)), F.monotonically_increasing_id().alias("at"), "value")
 
 
-def _read_group(spark: SparkSession, files: list[str], names: tuple[str, ...]) -> DataFrame:
-    """The text columns of files that share a header, with each row's file and position."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(files)
-    return rows.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
+def _odd_quotes() -> Column:
+    """Whether the line has an odd number of quotes, so that a record goes on behind it or ends in it."""
+    return (F.char_length("value") - F.char_length(F.replace("value", F.lit('"')))) % 2 == 1
 
 
-def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed posts from headed CSV files, with ``row_seq`` = position in file order.
+def _record_starts(odd: Column, first: Column, lines: Column) -> Column:
+    """How many of a block's lines begin a record, by whether the block begins outside (``out``) or inside quotes (``in``).
+
+    ``odd`` are the lines with an odd number of quotes, in order: each switches between outside and inside.
+    """
+    begin = F.struct(F.lit(0).cast("long").alias("out"), F.lit(0).cast("long").alias("in"), first.alias("at"), F.lit(True).alias("outside"))
 
-    Quoted fields may hold commas, doubled quotes, newlines and backslashes. An
-    empty field is null; text such as ``NA``, ``null`` or ``007`` stays text and
-    white space is kept. Each file's own header decides its column order, and any of the
-    id headers ``Tweet Id``, ``Tweet_Id`` or ``TweetId`` is accepted; the
-    declared schema then types every column (counters that are not integers
-    become null). Files are ordered by name and rows keep their order inside
-    each file; positions come from per-file row counts and offsets over the
-    (small) table of files, so no single task numbers all rows.
+    def switch(done: Column, at: Column) -> Column:
+        n = at + 1 - done["at"]
+        return F.struct(
+            (done["out"] + F.when(done["outside"], n).otherwise(0)).alias("out"),
+            (done["in"] + F.when(done["outside"], 0).otherwise(n)).alias("in"),
+            (at + 1).alias("at"),
+            (~done["outside"]).alias("outside"),
+        )
+
+    return F.aggregate(F.concat(odd, F.array(first + lines - 1)), begin, switch)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """For each block: where its first record begins, the block that holds the record running into it, and the records before it.
+
+    A line break ends a record if an even number of quotes stands before it in
+    the file. Only the lines with an odd number of quotes are gathered, and the
+    table has one row for each task that reads, so neither grows with the text.
+    """
+    odd = F.array_sort(F.collect_list(F.when(_odd_quotes(), F.col("at"))))
+    found = lines.groupBy(*BLOCK).agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"), odd.alias("odd"), F.min_by("value", "at").alias("header")
+    )
+    found = found.withColumn("starts", _record_starts(F.col("odd"), F.col("first"), F.col("lines")))
+    file = Window.partitionBy("file").orderBy("start")
+    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum(F.size("odd")).over(earlier), F.lit(0)) % 2 == 1
+    found = found.withColumn("inside", inside).withColumn("records", F.when(F.col("inside"), F.col("starts.in")).otherwise(F.col("starts.out")))
+    first = F.when(F.col("records") > 0, F.when(F.col("inside"), F.get("odd", F.lit(0)) + 1).otherwise(F.col("first")))
+    return found.select(
+        *BLOCK,
+        first.alias("first"),
+        F.last(F.when(F.col("records") > 0, F.col("start")), ignorenulls=True).over(earlier).alias("runs_in"),
+        F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("before"),
+        "records",
+        F.first("header").over(file).alias("header"),
+    )
+
+
+def _with_offsets(blocks: DataFrame) -> DataFrame:
+    """Adds ``offset``: the rows, headers not counted, of all files whose names come first."""
+    files = blocks.groupBy("file").agg((F.sum("records") - 1).alias("rows"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.join(files.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")), "file")
+
+
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """header, row_seq and text of every record but the headers.
+
+    Lines that end a record begun in an earlier block go to that block's rows.
+    So the text is dealt out once, by block, and every part begins with a record.
     """
-    groups = [_read_group(spark, files, names) for names, files in _headers(spark, path).items()]
-    raw = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
-    names = set(raw.columns)
-    per_file = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("_file", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    positioned = raw.join(offsets, "_file")
-    row_seq = (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("row_seq")
+    found = lines.join(blocks.withColumn("known", F.lit(True)), BLOCK, "left")
+    checked = F.when(F.col("known").isNull(), F.raise_error(F.lit("the files were split differently while they were read"))).otherwise(F.col("start"))
+    begun = F.coalesce(F.col("at") >= F.col("first"), F.lit(False))
+    home = found.withColumn("home", F.when(begun, checked).otherwise(F.coalesce("runs_in", checked)))
+    order = Window.partitionBy("file", "home").orderBy("start", "at")
+    inside = F.coalesce(F.sum(_odd_quotes().cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    counted = home.withColumn("begins", (inside == 0).cast("int")).withColumn("number", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = counted.groupBy("file", "home", "number").agg(
+        F.array_sort(F.collect_list(F.struct("start", "at", "value"))).alias("parts"),
+        F.min_by(F.struct("header", "offset", "before"), F.struct("start", "at")).alias("block"),
+    )
+    text = F.array_join(F.transform("parts", lambda part: part["value"]), "\n")
+    at = F.col("block.before") + F.col("number") - 1
+    return whole.where(at > 0).select("block.header", (F.col("block.offset") + at - 1).alias("row_seq"), F.regexp_replace(text, "\r$", "").alias("text"))
+
+
+def _typed(names: list[str]) -> Column:
+    """The post columns of a record whose fields are ``names``."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    fields = F.from_csv("text", schema.toDDL(), RECORD_OPTIONS)
     typed = []
     for name, kind in POST_FIELDS:
         if name not in names:
-            typed.append(F.lit(None).cast(kind).alias(name))
+            value = F.lit(None).cast(kind)
         elif isinstance(kind, T.IntegerType):
-            typed.append(F.when(F.col(name).rlike(INTEGER_TEXT), F.col(name).try_cast("int")).alias(name))
-        elif isinstance(kind, T.StringType):
-            typed.append(F.col(name))
+            value = F.when(fields[name].rlike(INTEGER_TEXT), fields[name].try_cast("int"))
         else:
-            typed.append(F.col(name).try_cast(kind).alias(name))
-    return positioned.select(row_seq, *typed)
+            value = fields[name] if isinstance(kind, T.StringType) else fields[name].try_cast(kind)
+        typed.append(value.alias(name))
+    return F.struct(*typed)
+
+
+def _field_names(header: str) -> list[str]:
+    return ["Tweet_Id" if name in POST_ID_HEADERS else name for name in next(csv.reader([header.rstrip("\r")]))]
+
+
+def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed posts from headed CSV files, with ``row_seq`` = position in file order.
+
+    Quoted fields may hold commas, doubled quotes, newlines and backslashes; a
+    field that holds a quote must be quoted. An empty field is null; text such
+    as ``NA``, ``null`` or ``007`` stays text and white space is kept. Each
+    file's own header decides its column order, and any of the id headers
+    ``Tweet Id``, ``Tweet_Id`` or ``TweetId`` is accepted; the declared schema
+    then types every column (counters that are not integers become null). Files
+    are ordered by name and rows keep their order inside each file. An empty
+    line is no post, but has a position.
+
+    Many tasks read one large file, also where its fields hold line breaks: a
+    first pass counts quotes by block, which tells where records begin.
+    """
+    lines = _lines(spark, path)
+    counted = run_dir(spark, "csv_blocks")
+    write_table(_with_offsets(_blocks(lines)), counted)
+    blocks = spark.read.parquet(counted)
+    headers = [row.header for row in blocks.select("header").distinct().collect()]  # a few layouts, however many files
+    post = F.lit(None)
+    for header in headers:
+        post = F.when(F.col("header") == header, _typed(_field_names(header))).otherwise(post)
+    if not headers:
+        post = F.struct(*(F.lit(None).cast(kind).alias(name) for name, kind in POST_FIELDS))
+    return _records(lines, blocks).where(F.col("text") != "").select("row_seq", post.alias("post")).select("row_seq", "post.*")
 
 
 def ingest_posts_csv(spark: SparkSession, csv_path: str, table_path: str) -> int:
