@@ -125,6 +125,27 @@ def test_distinct_records_keeps_earliest_read(spark):
     assert [(r.sequence_number, r.read_time) for r in got] == [("1", t0), ("2", t1)]
 
 
+def _redelivered(spark, copies):
+    """Made-up records: 200 keys, of which every tenth is delivered ``copies`` times."""
+    rows = [(str(i), "s", bytes([i % 7]), i + c) for i in range(200) for c in range(copies if i % 10 == 0 else 1)]
+    return spark.createDataFrame(rows, "sequence_number string, shard_id string, data binary, read_time long")
+
+
+@pytest.mark.parametrize("places", [1 << 26, 64, 1])
+def test_keys_that_share_a_place_stay_apart(spark, monkeypatch, places):
+    monkeypatch.setattr(rec, "KEY_PLACES", places)
+    got = rec.distinct_records(_redelivered(spark, 5)).collect()
+    assert sorted((int(r.sequence_number), r.read_time) for r in got) == [(i, i) for i in range(200)]
+
+
+def test_payloads_delivered_once_are_not_shuffled(spark, scratch):
+    _redelivered(spark, 3).write.parquet(f"{scratch}/records")
+    once, repeated = rec.split_by_repeats(spark.read.parquet(f"{scratch}/records"))
+    assert (once.count(), repeated.count()) == (180, 60)
+    moved, keys = once._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange", 1)
+    assert "data#" in moved and "Exchange" not in moved and "data:binary" not in keys.split("ReadSchema", 1)[1].split("(", 1)[0]
+
+
 def test_decode_signal(spark):
     rows = [("1", "s", "wave-1", bytearray(b'{"time": 5, "value": null}'), None, None)]
     got = rec.decode_signal(spark.createDataFrame(rows, RECORD_SCHEMA)).first()
