@@ -9,7 +9,7 @@ import os
 
 from trendlens.operators import costs
 from trendlens.sources.csv import read_posts_csv
-from trendlens.sources.sinks import publish_partitions, read_csv_table, write_csv
+from trendlens.sources.sinks import _mark_with_spark, publish_partitions, read_csv_table, write_csv
 from trendlens.sources.tables import POST_FIELDS
 
 HEADER = [name for name, _ in POST_FIELDS]
@@ -75,6 +75,15 @@ def test_partitioned_json_keeps_leading_zeros_with_schema(spark, scratch):
     assert len(marked) == 1
 
 
+def test_every_partition_is_marked_whatever_its_name(spark, scratch):
+    names = ["a/b", "x=y", "100% ü", "it's", "#[1]^", "trailing ", None, "", "a:b\\c"]
+    df = spark.createDataFrame([(n, i % 2, i) for i, n in enumerate(names)], "name string, half int, n int")
+    assert publish_partitions(df, f"file://{scratch}/out", ["half", "name"]) == len(names)
+    folders = {d for d, _, files in os.walk(scratch) if any(f.endswith(".json") for f in files)}
+    assert len(folders) == len(names) and all(os.path.exists(f"{d}/_SUCCESS") for d in folders)
+    assert _mark_with_spark(spark, f"{scratch}/out", ["half=0"]) == 1 and os.path.exists(f"{scratch}/out/half=0/_SUCCESS")
+
+
 def test_filter_costs_keeps_untyped_lines(spark):
     rows = [
         (dt.date(2024, 6, 1), "Usage", decimal.Decimal("1.5")),

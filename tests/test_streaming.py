@@ -9,6 +9,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -17,6 +18,7 @@ from trendlens.operators.late import watermark_drops
 from trendlens.operators.rankings import rank_within
 from trendlens.plans import records as record_plans
 from trendlens.plans import streams
+from trendlens.sources import sinks
 from trendlens.sources.tables import POST_SCHEMA, RECORD_SCHEMA, stream_table
 from trendlens.streaming import jobs
 
@@ -101,6 +103,29 @@ def test_lagging_and_redelivered_records_count_once_across_restarts(spark, scrat
     assert folders and all(os.path.exists(os.path.join(d, "_SUCCESS")) for d in folders)
 
 
+def _unmarked(path):
+    folders = [d for d, _, files in os.walk(path) if any(f.endswith(".json") for f in files)]
+    return folders, [d for d in folders if not os.path.exists(os.path.join(d, "_SUCCESS"))]
+
+
+def test_a_stop_between_writing_and_marking_is_repaired(spark, scratch, monkeypatch):
+    for i, rows in enumerate(DELIVERIES):
+        _deliver(scratch, i, rows)
+
+    def stop(path, by, written):
+        if not written.isEmpty():
+            raise RuntimeError("stopped before marking")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "mark_partitions", stop)
+        with pytest.raises(StreamingQueryException):
+            streams.hourly_trending_hashtags_job(spark, scratch, f"{scratch}/out")
+    written, unmarked = _unmarked(f"{scratch}/out/hashtags")
+    assert written and written == unmarked
+    assert streams.hourly_trending_hashtags_job(spark, scratch, f"{scratch}/out").count() == 2
+    assert _unmarked(f"{scratch}/out/hashtags") == (written, [])
+
+
 def test_a_second_archive_delivery_keeps_earlier_rows(spark, scratch):
     data, out = os.path.join(scratch, "posts"), os.path.join(scratch, "archive")
     for n in (3, 5):

@@ -8,9 +8,12 @@ a lost executor or a replayed micro-batch never duplicates output.
 from __future__ import annotations
 
 import logging
+import re
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,75 +76,61 @@ PARTITION_ESCAPED = set(chr(c) for c in range(1, 32)) | set("\"#%'*/:=?\\\x7f{[]
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_folder(path: str, by: list[str], values: list[str | None]) -> str:
-    """Folder of one partition: ``col=value`` levels, values as text with reserved characters escaped."""
+def partition_folder(by: list[str], values: list[str | None]) -> str:
+    """Folder of one partition within its table: ``col=value`` levels, values as text with reserved characters escaped."""
     parts = []
     for col, value in zip(by, values):
-        if value is None or value == "":
-            text = DEFAULT_PARTITION
-        else:
-            text = "".join(f"%{ord(ch):02X}" if ch in PARTITION_ESCAPED else ch for ch in value)
+        text = "".join(f"%{ord(ch):02X}" if ch in PARTITION_ESCAPED else ch for ch in value or "") or DEFAULT_PARTITION
         parts.append(f"{col}={text}")
-    return "/".join([path.rstrip("/")] + parts)
+    return "/".join(parts)
 
 
-def _hadoop_fs_for_uri(spark: SparkSession, uri: str):
-    """File system and path for a URI as returned by ``input_file_name`` (percent-encoded)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
+def _arrow_store(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for ``path``, and the path there: local, HDFS, S3, Google or Azure storage."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", path)))
 
 
-def _partition_key(cols) -> F.Column:
-    """One text key per combination of partition values; null has its own spelling."""
-    return F.concat_ws("\u0001", *[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in cols])
+def _mark_with_arrow(path: str, folders: Iterable[str]) -> int:
+    store, base = _arrow_store(path)
+    marked = 0
+    for folder in folders:
+        where = f"{base.rstrip('/')}/{folder}"
+        if store.get_file_info(where).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"no folder {where} to mark")
+        store.open_output_stream(f"{where}/{SUCCESS_MARKER}").close()
+        marked += 1
+    return marked
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def _mark_with_spark(spark: SparkSession, path: str, folders: Iterable[str]) -> int:
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _touch_marker(spark: SparkSession, folder: str) -> bool:
-    fs, jfolder = _hadoop_fs(spark, folder)
-    if not fs.exists(jfolder):
-        return False
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jfolder, SUCCESS_MARKER), True).close()
-    return True
+    store = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marked = 0
+    for marked, folder in enumerate(folders, 1):
+        store.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{folder}/{SUCCESS_MARKER}"), True).close()
+    return marked
 
 
-def mark_partitions(spark: SparkSession, path: str, by: list[str], written: DataFrame, threads: int = 16) -> int:
-    """Create a success marker in every partition folder that holds rows of ``written``.
+def mark_partitions(path: str, by: list[str], written: DataFrame) -> int:
+    """Create a success marker in every partition folder that holds rows of ``written``; returns their number.
 
-    Folder names follow from the partition values of ``written`` (one batch of
-    finished output, so a short list); markers are created concurrently and
-    only in folders that exist. Values whose folder is not found by name are
-    located by reading the table back filtered to them. Returns the number of
-    folders marked.
+    Each task marks the folders of its share of the partition values, so the
+    driver gets no more than counts. Storage that only Spark can reach is marked
+    from the driver, one folder after another.
     """
-    values = [list(r) for r in written.select(*[F.col(c).cast("string") for c in by]).distinct().collect()]
-    folders = [partition_folder(path, by, v) for v in values]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        found = list(pool.map(lambda f: _touch_marker(spark, f), folders))
-    missing = [v for v, ok in zip(values, found) if not ok]
-    marked = sum(found)
-    if missing:
-        marked += _mark_by_listing(spark, path, by, written, missing)
-    return marked
+    values = written.select(*[F.col(c).cast("string").alias(c) for c in by]).distinct()
 
+    def mark(batches):
+        for part in batches:
+            names = (partition_folder(by, row) for row in zip(*(part[c].to_pylist() for c in by)))
+            yield pa.RecordBatch.from_pydict({"marked": [_mark_with_arrow(path, names)]})
 
-def _mark_by_listing(spark: SparkSession, path: str, by: list[str], written: DataFrame, values) -> int:
-    keys = ["\u0001".join("\u0000" if v is None else v for v in vs) for vs in values]
-    table = spark.read.schema(written.schema).json(path)
-    matched = table.where(_partition_key([table[c] for c in by]).isin(keys))
-    files = matched.select(F.input_file_name().alias("f")).distinct().collect()
-    folders = sorted({r.f.rsplit("/", 1)[0] for r in files})
-    for folder in folders:
-        fs, marker = _hadoop_fs_for_uri(spark, f"{folder}/{SUCCESS_MARKER}")
-        fs.create(marker, True).close()
-    return len(folders)
+    try:
+        _arrow_store(path)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        folders = (partition_folder(by, list(row)) for row in values.toLocalIterator())
+        return _mark_with_spark(written.sparkSession, path, folders)
+    return values.mapInArrow(mark, "marked long").agg(F.sum("marked")).first()[0] or 0
 
 
 def publish_partitions(df: DataFrame, path: str, by: list[str]) -> int:
@@ -156,7 +145,7 @@ def publish_partitions(df: DataFrame, path: str, by: list[str]) -> int:
     df = df.persist()  # the few finished rows, not what they were made from
     try:
         write_partitioned_json(df, path, by)
-        folders = mark_partitions(df.sparkSession, path, by, df)
+        folders = mark_partitions(path, by, df)
         log.info("published %d folders by %s to %s in %.1f s", folders, ", ".join(by), path, time.monotonic() - started)
         return folders
     finally:
