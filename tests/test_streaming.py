@@ -135,6 +135,26 @@ def test_a_second_archive_delivery_keeps_earlier_rows(spark, scratch):
     assert sorted(r.Tweet_Id for r in spark.read.json(out).select("Tweet_Id").collect()) == ["0", "1", "2", "3", "4"]
 
 
+def test_a_burst_hour_is_shared_out_by_its_size(spark, scratch):
+    """Made-up posts of one hour, far larger than the others, come from many files and need more than two tasks."""
+    posts = spark.range(40000).selectExpr(
+        "id AS row_seq", "CAST(id AS string) AS Tweet_Id", "sha2(CAST(id AS string), 512) AS Text",
+        "CASE WHEN id % 100 = 0 THEN '2024-01-02 05:00:00+00:00' ELSE '2024-01-01 19:00:00+00:00' END AS Datetime",
+    )
+    posts.repartition(12).write.parquet(f"{scratch}/posts")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "500k")
+    try:
+        stream = spark.readStream.schema(POST_SCHEMA).parquet(f"{scratch}/posts")
+        jobs.archive_stream(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger="availableNow").awaitTermination()
+    finally:
+        spark.conf.set(size, before)
+    files = {hour: sum(name.endswith(".json") for name in os.listdir(f"{scratch}/out/{hour}")) for hour in ("dt=2024-01-01/hr=19", "dt=2024-01-02/hr=5")}
+    assert files["dt=2024-01-01/hr=19"] >= 6 and files["dt=2024-01-02/hr=5"] == 1
+    assert spark.read.json(f"{scratch}/out").count() == 40000
+
+
 def _one_row_files(folder, times):
     """One Parquet file of posts per event time, with rising modification times."""
     # The posts are made up for the test: only ids, author, counters and times are filled.
@@ -269,7 +289,7 @@ def test_archive_minute_parts(spark):
         ("LikeCount", "int"), ("QuoteCount", "int"), ("ConversationId", "string"), ("Language", "string"),
         ("Source", "string"), ("Media", "string"), ("QuotedTweet", "string"), ("MentionedUsers", "string"),
         ("hashtag", "string"), ("hastag_counts", "int")]])
-    got = enrich_for_archive(df, ("dt", "hr", "mi", "se")).select("dt", "hr", "mi", "se").collect()
+    got = enrich_for_archive(df, ("dt", "hr", "minute", "second")).select("dt", "hr", "minute", "second").collect()
     assert tuple(got[0]) == (dt.date(2024, 3, 1), 8, 15, 30) and tuple(got[1]) == (None, None, None, None)
 
 

@@ -19,15 +19,16 @@ ARCHIVE_COLUMNS = [
 TIME_PARTS = {
     "dt": lambda t: F.to_date(t),
     "hr": lambda t: F.hour(t),
-    "mi": lambda t: F.minute(t),
-    "se": lambda t: F.second(t),
+    "hour": lambda t: F.hour(t),
+    "minute": lambda t: F.minute(t),
+    "second": lambda t: F.second(t),
 }
 
 
 def enrich_for_archive(posts: DataFrame, parts=("dt", "hr")) -> DataFrame:
     """Archive rows plus time parts of the parsed Datetime: by default ``dt`` (UTC date) and ``hr`` (UTC hour).
 
-    ``parts`` may add ``mi`` and ``se`` for finer folders (many more of them).
+    ``parts`` may name others of TIME_PARTS, such as ``hour``, ``minute`` and ``second`` for a folder a second.
     The parts are null when Datetime does not parse; text fields are copied unchanged.
     """
     parsed = parse_datetime("Datetime")
