@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.oracle import assert_same
 from trendlens.operators import trends
 from trendlens.operators.late import watermark_drops
 from trendlens.operators.rankings import rank_within
@@ -155,6 +157,30 @@ def test_a_burst_hour_is_shared_out_by_its_size(spark, scratch):
     assert spark.read.json(f"{scratch}/out").count() == 40000
 
 
+def test_every_leaderboard_snapshot_equals_a_recount(spark, scratch):
+    """Made-up deliveries of posts; the boards are stopped after each one and resumed."""
+    rng = random.Random(1)
+    authors = ["a", "b", "c", None, "", "é", *(f"u{i}" for i in range(30))]
+    for delivery in range(4):
+        rows = [(rng.choice(authors), rng.choice([0, 1, 5, 50, None]), rng.choice(["['#a']", "['#A']", "[]", None, "['#b']"])) for _ in range(60)]
+        posts = spark.createDataFrame(rows, "Username string, LikeCount int, hashtag string")
+        posts.selectExpr("*", "0 AS ReplyCount", "0 AS RetweetCount", "0 AS QuoteCount").write.mode("append").parquet(f"{scratch}/posts.parquet")
+        got = streams.running_leaderboards_job(spark, scratch, f"{scratch}/boards")
+        assert_same(got, scratch, streams.RUNNING_LEADERBOARDS_JOB_SQL.replace("FROM posts", f"FROM '{scratch}/posts.parquet/*.parquet'"))
+
+
+def test_ticker_means_resume_without_repeats(spark, scratch):
+    """Made-up prices in two deliveries, the second read after a restart."""
+    start = dt.datetime(2024, 1, 1)
+    for delivery, minutes in enumerate([[0, 0, 1], [1, 2, 9]]):
+        ticks = [("ABC", float(m + delivery), start + dt.timedelta(minutes=m)) for m in minutes]
+        spark.createDataFrame(ticks, "ticker string, price double, event_time timestamp").write.mode("append").parquet(f"{scratch}/ticks")
+        stream = spark.readStream.schema("ticker string, price double, event_time timestamp").parquet(f"{scratch}/ticks")
+        jobs.start_ticker_averages(stream, f"{scratch}/out", f"{scratch}/ckpt", "availableNow").awaitTermination()
+    got = spark.read.schema("price double, event_time string, ticker string").json(f"{scratch}/out").collect()
+    assert sorted((r.event_time[11:16], r.price) for r in got) == [("00:01", 0.0), ("00:02", 1.5), ("00:03", 3.0)]
+
+
 def _one_row_files(folder, times):
     """One Parquet file of posts per event time, with rising modification times."""
     # The posts are made up for the test: only ids, author, counters and times are filled.
