@@ -274,6 +274,18 @@ def test_read_from_latest_keeps_cutoff_across_restarts(spark, scratch):
     assert got == ["3", "4", "5"]
 
 
+@pytest.mark.parametrize("start,expected", [("latest_by_shard", ["slow2", "new1"]), ("latest", [])])
+def test_a_slow_shard_is_read_from_its_own_position(spark, scratch, start, expected):
+    _deliver(scratch, 0, [("fast", "fast1", 10, "a", None), ("slow", "slow1", 1, "a", None)])
+    for number, rows in enumerate([[], [("slow", "slow1", 1, "a", None), ("slow", "slow2", 2, "a", None), ("new", "new1", 1, "a", None)]]):
+        if rows:
+            _deliver(scratch, number, rows)
+        records = jobs.open_records(spark, scratch, start, f"{scratch}/start.json")
+        jobs.start_copy(records, f"{scratch}/out", f"{scratch}/ckpt", "availableNow").awaitTermination()
+    got = spark.read.schema(RECORD_SCHEMA).parquet(f"{scratch}/out").collect()
+    assert sorted(r.sequence_number for r in got) == sorted(expected)
+
+
 def test_read_from_oldest_reads_everything(spark, scratch):
     tables = os.path.join(scratch, "tables")
     _record_file(tables, 0, ["1", "2"], dt.datetime(2024, 1, 1, 0, 0))
