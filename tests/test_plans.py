@@ -49,3 +49,10 @@ def test_sketches_merge_in_two_levels(spark):
 def test_exact_quartiles_avoid_value_maps(spark):
     plan = _plan(profiles.describe_post_counters(spark, data_dir("sf0.001")))
     assert "percentile(" not in plan
+
+
+def test_column_profile_shuffles_no_text(spark):
+    plan = _plan(profiles.profile_post_columns(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(column_name" in plan and "high" in plan and "hashpartitioning(column_name#, value" not in plan
+    keys = [line for line in plan.splitlines() if "HashAggregate(keys=[column_name" in line]
+    assert keys and not any("value#" in line or "Text#" in line for line in keys)

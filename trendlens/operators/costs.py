@@ -133,7 +133,9 @@ def read_cost_report(spark, path: str) -> DataFrame:
 
     Each file is one document; ``report_id`` is the file's position in name order.
     """
-    docs = spark.read.text(path, wholetext=True)
-    named = docs.select(F.input_file_name().alias("_file"), F.col("value").alias("body"))
-    numbered = named.withColumn("report_id", F.dense_rank().over(Window.orderBy("_file")).cast("bigint"))
-    return flatten_cost_reports(numbered)
+    file = F.col("_metadata.file_path").alias("_file")
+    # Only names go through the one task that numbers them; the listing opens no file.
+    names = spark.read.format("binaryFile").load(path).select(file)
+    numbered = names.select("_file", F.row_number().over(Window.orderBy("_file")).cast("bigint").alias("report_id"))
+    docs = spark.read.text(path, wholetext=True).select(file, F.col("value").alias("body"))
+    return flatten_cost_reports(docs.join(numbered, "_file"))

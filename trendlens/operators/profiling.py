@@ -193,21 +193,26 @@ def missing_counts(df: DataFrame, name: str = "missing") -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: type, null count and exact distinct non-null count.
 
-    Every column is turned into (column_name, value-as-text) pairs; grouping by
-    the pair removes repeats inside each map task before the shuffle, and a
-    second grouping counts distinct values and nulls per column. Text casts are
-    one-to-one for the stored types, so the counts are exact.
+    Every value is turned into its column and a 128-bit key of its text; grouping
+    by these removes repeats inside each map task, and a second grouping counts
+    keys and nulls per column. So no text is shuffled, whatever its length. One
+    more hash tells apart values that share a key, should that ever happen: such
+    a key counts as two values.
     """
     cols = df.columns
-    long_form = df.select(
+    values = df.select(
         F.inline(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
         )
     )
-    pairs = long_form.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_column = pairs.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+    hashes = {"high": F.xxhash64("value"), "low": F.xxhash64(F.lit(1), "value"), "check": F.hash("value")}
+    keys = values.select("column_name", *(F.when(F.col("value").isNotNull(), h).alias(n) for n, h in hashes.items()))
+    groups = keys.groupBy("column_name", "high", "low").agg(
+        F.count(F.lit(1)).alias("n"), F.min("check").alias("least"), F.max("check").alias("most")
+    )
+    per_column = groups.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("high").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        (F.count("high") + F.count_if(F.col("least") != F.col("most"))).alias("distinct_count"),
     )
     every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return every.join(per_column, "column_name", "left").select(
