@@ -12,6 +12,7 @@ from trendlens.functions.text import (
 from trendlens.functions.time import (
     parse_datetime,
     post_time,
+    strict_datetime,
     timestamp_text,
     to_millis_precision,
     window_end,
@@ -29,6 +30,7 @@ __all__ = [
     "strip_tag",
     "parse_datetime",
     "post_time",
+    "strict_datetime",
     "timestamp_text",
     "to_millis_precision",
     "window_end",

@@ -27,6 +27,16 @@ def parse_datetime(col, require_offset: bool = True) -> Column:
     return F.try_to_timestamp(text, F.lit(DATETIME_PATTERN))
 
 
+def strict_datetime(col) -> Column:
+    """Post time text as a UTC timestamp; text that can't be read raises an error that names it.
+
+    Null and empty text are no error and give null.
+    """
+    c = as_col(col)
+    refused = F.raise_error(F.concat(F.lit("unreadable post time: "), c)).cast("timestamp")
+    return F.when(c != "", F.coalesce(parse_datetime(c), refused))
+
+
 def post_time(event_time="event_time", datetime="Datetime") -> Column:
     """Time of a post: its event time, else its Datetime text read with its offset."""
     return F.coalesce(as_col(event_time), parse_datetime(datetime))
