@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from trendlens.llm.storage import stored
-from trendlens.llm.word_tokenizer import word_tokenizer
+from trendlens.llm.word_tokenizer import runs, word_tokenizer
 
 #: Tokens in a sequence, and the step to which lengths are rounded up in patterns.
 LENGTH, STEP = 2048, 8
@@ -84,8 +84,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int =
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, seen = TaskContext.get().partitionId(), np.zeros(length // STEP + 2, np.int64)
         for batch in batches:
-            for low in range(0, len(batch), 512):
-                chunk = batch.iloc[low : low + 512]
+            for run in runs(batch["text"]):
+                chunk = batch.iloc[run]
                 rows = []
                 for doc_id, raw in zip(chunk["doc_id"], word_tokenizer(tokenizer).encode(chunk["text"].tolist())):
                     raw += end_id.to_bytes(4, "little")

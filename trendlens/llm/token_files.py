@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm.storage import running_total, stored
-from trendlens.llm.word_tokenizer import word_tokenizer
+from trendlens.llm.word_tokenizer import runs, word_tokenizer
 from trendlens.session import run_dir
 
 #: Ids between two bit-offset checkpoints.
@@ -131,7 +131,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """
 
     def encode(batches):
-        for part in _chunks(batches):
+        for part in (batch.iloc[run] for batch in batches for run in runs(batch["text"])):
             ids = [x + end_id.to_bytes(4, "little") for x in word_tokenizer(tokenizer).encode(part["text"].tolist())]
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
 
@@ -155,6 +155,11 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     return tokens.select("ids").mapInPandas(count, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
 
 
+def file_order(digest: Column) -> list[Column]:
+    """The order of documents in the files; ``digest`` is the crc32 of a document's ids and orders equal doc_ids."""
+    return [F.col("doc_id").asc_nulls_first(), digest, F.col("n_tokens")]
+
+
 def write_token_files(tokens: DataFrame, path: str, limit: int = 16) -> None:
     """Write documents' ids to ``path`` in ascending doc_id order, coded by their global counts.
 
@@ -181,17 +186,13 @@ def write_token_files(tokens: DataFrame, path: str, limit: int = 16) -> None:
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": part["n_tokens"], "bits": bits, "marks": marks})
 
     kind = tokens.schema["doc_id"].dataType
-    coded = tokens.select(F.col("doc_id").cast("string"), "n_tokens", "ids").mapInPandas(
+    # The ids are put in order before they are coded: dealing by range reads its rows twice.
+    order = file_order(F.crc32("ids"))
+    ranged = tokens.select("doc_id", "n_tokens", "ids").repartitionByRange(*order).sortWithinPartitions(*order)
+    coded = ranged.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
         encode, "doc_id string, n_tokens long, bits binary, marks binary"
     )
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("bits")]
-    (
-        coded.withColumn("doc_id", F.col("doc_id").cast(kind))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.option("compression", "none")
-        .parquet(f"{path}/documents")
-    )
+    coded.withColumn("doc_id", F.col("doc_id").cast(kind)).write.option("compression", "none").parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -222,7 +223,6 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_
     path = run_dir(spark, "token_files")
     write_token_files(stored(tokenize(docs, tokenizer, end_id), "token_ids"), path)
     read = read_token_files(spark, path).select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    order = [F.col("doc_id").asc_nulls_first(), F.col("ids_crc32"), F.col("n_tokens")]
-    return running_total(stored(read, "token_digests"), order, "n_tokens", "start").select(
+    return running_total(stored(read, "token_digests"), file_order(F.col("ids_crc32")), "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32"
     )
