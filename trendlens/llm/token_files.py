@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -124,19 +125,30 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[at : at + DOCS]
 
 
+def _ids(raw: bytes, n: int) -> np.ndarray:
+    """``n`` ids that take two or four bytes each."""
+    return np.frombuffer(raw, "<u2" if len(raw) == 2 * n else "<u4")
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id, n_tokens and ids (little-endian unsigned 32-bit) of every whole text, ``end_id`` appended.
+    """doc_id, n_tokens, ids and ids_crc32 of every whole text, ``end_id`` appended.
 
-    A null text counts as empty; a null doc_id stays null. Other columns are not read.
+    ids are little-endian, of two bytes each where the text's ids allow it, else
+    four; ids_crc32 is taken over four bytes each. A null text counts as empty;
+    a null doc_id stays null. Other columns are not read.
     """
 
     def encode(batches):
+        end = end_id.to_bytes(4, "little")
         for part in (batch.iloc[run] for batch in batches for run in runs(batch["text"])):
-            ids = [x + end_id.to_bytes(4, "little") for x in word_tokenizer(tokenizer).encode(part["text"].tolist())]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+            wide = [x + end for x in word_tokenizer(tokenizer).encode(part["text"].tolist())]
+            ids = [np.frombuffer(x, "<u4") for x in wide]
+            small = [x.astype("<u2").tobytes() if x.max() < 1 << 16 else x.tobytes() for x in ids]
+            digests = [zlib.crc32(x) for x in wide]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": [len(x) for x in ids], "ids": small, "ids_crc32": digests})
 
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.mapInPandas(encode, "doc_id string, n_tokens long, ids binary")
+    found = texts.mapInPandas(encode, "doc_id string, n_tokens long, ids binary, ids_crc32 long")
     return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
@@ -146,18 +158,18 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     def count(batches):
         total = np.zeros(0, np.int64)
         for part in _chunks(batches):
-            found = np.bincount(np.frombuffer(b"".join(part["ids"]), "<u4"), minlength=len(total))
+            found = np.bincount(np.concatenate([*map(_ids, part["ids"], part["n_tokens"])]), minlength=len(total))
             found[: len(total)] += total
             total = found
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"token_id": seen, "n": total[seen]})
 
-    return tokens.select("ids").mapInPandas(count, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+    return tokens.select("ids", "n_tokens").mapInPandas(count, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
 
 
-def file_order(digest: Column) -> list[Column]:
-    """The order of documents in the files; ``digest`` is the crc32 of a document's ids and orders equal doc_ids."""
-    return [F.col("doc_id").asc_nulls_first(), digest, F.col("n_tokens")]
+def file_order() -> list[Column]:
+    """The order of documents in the files; equal doc_ids follow the digest of their ids."""
+    return [F.col("doc_id").asc_nulls_first(), F.col("ids_crc32"), F.col("n_tokens")]
 
 
 def write_token_files(tokens: DataFrame, path: str, limit: int = 16) -> None:
@@ -182,14 +194,14 @@ def write_token_files(tokens: DataFrame, path: str, limit: int = 16) -> None:
     def encode(batches):
         code = Code(*shared.value)
         for part in _chunks(batches):
-            bits, marks = code.encode([np.frombuffer(x, "<u4") for x in part["ids"]])
+            bits, marks = code.encode([*map(_ids, part["ids"], part["n_tokens"])])
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": part["n_tokens"], "bits": bits, "marks": marks})
 
     kind = tokens.schema["doc_id"].dataType
     # The ids are put in order before they are coded: dealing by range reads its rows twice.
-    order = file_order(F.crc32("ids"))
-    ranged = tokens.select("doc_id", "n_tokens", "ids").repartitionByRange(*order).sortWithinPartitions(*order)
-    coded = ranged.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+    order = file_order()
+    ranged = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
+    coded = ranged.select(F.col("doc_id").cast("string"), "n_tokens", "ids").mapInPandas(
         encode, "doc_id string, n_tokens long, bits binary, marks binary"
     )
     coded.withColumn("doc_id", F.col("doc_id").cast(kind)).write.option("compression", "none").parquet(f"{path}/documents")
@@ -223,6 +235,6 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_
     path = run_dir(spark, "token_files")
     write_token_files(stored(tokenize(docs, tokenizer, end_id), "token_ids"), path)
     read = read_token_files(spark, path).select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    return running_total(stored(read, "token_digests"), file_order(F.col("ids_crc32")), "n_tokens", "start").select(
+    return running_total(stored(read, "token_digests"), file_order(), "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32"
     )

@@ -60,7 +60,7 @@ class WordTokenizer:
     only the words of the texts at hand are kept.
     """
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -93,8 +93,8 @@ class WordTokenizer:
             self._known.add(names, new[at : at + 65536], flat, sizes)
         return list(map(names.__getitem__, pieces))
 
-    def _learn(self, words: list[str]) -> None:
-        """Put new words together from their plain letters and what follows these."""
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Put new words together from their plain letters and what follows these; returns their numbers."""
         known, ends = self._known, [m.end() if (m := _PLAIN.match(word)) else 0 for word in words]
         parts = np.empty((len(words), 2), np.int64)
         with_stem = np.flatnonzero(ends)
@@ -102,6 +102,7 @@ class WordTokenizer:
         parts[:, 0] = self._numbers(known.others, [""], self._whole)[0]
         parts[with_stem, 0] = self._numbers(known.stems, [word[:end] for word, end in zip(words, ends) if end], self._plain)
         known.add(known.words, words, known.gather(parts.reshape(-1))[0], known.size[parts].sum(axis=1))
+        return np.arange(len(known.size) - len(words), len(known.size))
 
     def _forget(self, words: list[str]) -> None:
         old, self._known = self._known, _Pieces()
@@ -113,7 +114,7 @@ class WordTokenizer:
         cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         first = np.asarray(cut.offsets)[:-1].astype(np.int64)
         coded = cut.values.dictionary_encode()
-        words, place = coded.dictionary.to_pylist(), np.asarray(coded.indices)
+        words, place = coded.dictionary.to_numpy(zero_copy_only=False), np.asarray(coded.indices)
         if len(self._known.words) > self._most:
             self._forget(words)
         heads = self._numbers(self._known.others, [words[i] for i in place[first].tolist()], self._whole)
@@ -121,11 +122,11 @@ class WordTokenizer:
         follows[first] = False
         used = np.zeros(len(words), bool)
         used[place[follows]] = True
-        known = self._known.words
-        new = [word for word, use in zip(words, used.tolist()) if use and word not in known]
-        if new:
-            self._learn(new)
-        numbers = np.fromiter(map(known.get, words, itertools.repeat(0)), np.int64, len(words))[place]
+        numbers = np.fromiter(map(self._known.words.get, words, itertools.repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(used & (numbers < 0))
+        if len(new):
+            numbers[new] = self._learn(words[new].tolist())
+        numbers = numbers[place]
         numbers[first] = heads
         ids, ends = self._known.gather(numbers)
         raw, stops = ids.astype("<u4").tobytes(), ends[np.append(first[1:], len(place)) - 1].tolist()
@@ -140,7 +141,7 @@ class WordTokenizer:
         return [found[i] for i in range(len(texts))]
 
 
-def runs(texts: pd.Series, most: int = 1 << 23) -> Iterator[slice]:
+def runs(texts: pd.Series, most: int = 1 << 22) -> Iterator[slice]:
     """Neighbouring texts of about ``most`` characters together: the more at once, the fewer words are looked up again."""
     if len(texts):
         run = (texts.str.len().cumsum() // most).to_numpy()
