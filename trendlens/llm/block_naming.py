@@ -115,8 +115,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, one row for each text that ``exact_duplicates`` tells apart."""
-    sha = F.sha2(ascii_lower(F.col("text")), 256)
     stay = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    marked = docs.withColumn("_text_sha", sha)
+    # A row's own columns travel in a struct, where their names can't clash with these.
+    marked = docs.select("doc_id", F.sha2(ascii_lower(F.col("text")), 256).alias("_text_sha"), F.struct("*").alias("_row"))
     kept = marked.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_sha") == F.col("_sha")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_sha"]).drop("_text_sha")
+    return kept.dropDuplicates(["doc_id", "_text_sha"]).select("_row.*")

@@ -117,5 +117,6 @@ def mixed_documents(docs: DataFrame, keep: float = 0.7, temper: dict[str, float]
 
 
 def mix(docs: DataFrame, keep: float = 0.7, temper: dict[str, float] = TEMPER, seed: int = 42) -> DataFrame:
-    """The sampled rows of ``docs`` with their own columns."""
-    return mixed_documents(docs, keep, temper, seed).where("_sampled").select(*docs.columns)
+    """The sampled rows of ``docs`` with their own columns, whatever these are called."""
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("_row"))
+    return mixed_documents(rows, keep, temper, seed).where("_sampled").select("_row.*")

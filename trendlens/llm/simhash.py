@@ -138,6 +138,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
     members = near_duplicate_classes(docs, shingle, distance)
     first = members.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))).alias("first"))
     stay = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
-    marked = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    # A row's own columns travel in a struct, where their names can't clash with these.
+    marked = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text_hash"), F.struct("*").alias("_row"))
     kept = marked.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).select("_row.*")
