@@ -12,23 +12,23 @@ from trendlens.llm.storage import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality network, trained on ``labels``, scores 0.7 or more."""
+    """Documents that the quality network, trained on ``labels``, scores 0.7 or more; a null text is scored as an empty one."""
     network = quality.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), id_remainder(4) != 2)
     return docs.where(quality.score(F.col("text"), network) >= 0.7)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; null and empty texts are one group."""
     return block_naming.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of SimHash near-duplicates."""
+    """One document of each class of SimHash near-duplicates; texts without words are one class."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn so that sources, languages and topics reach their target weights."""
+    """Documents drawn so that sources, languages and topics reach their target weights; a null source or language is one of its own."""
     return mixing.mix(docs)
 
 
@@ -47,7 +47,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each stage reads what the one before stored."""
+    """Apply all stages to the ``documents`` table; each stage reads what the one before stored.
+
+    An empty table gives no rows in any stage. Repeated rows and further columns are allowed.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
