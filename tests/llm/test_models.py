@@ -1,5 +1,6 @@
 """Learned scorers on held-out texts made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -64,22 +65,56 @@ def test_pattern_spans():
     assert secret_spans.pattern_spans("toKen=secret=x1") == [(0, "assign", 15)]
 
 
-def test_tagger_learns_and_decodes_like_plain_viterbi():
+def fitted_tagger(settings):
+    """A tagger fitted to made-up keys among made-up prose."""
     rng = random.Random(4)
-    # Made-up keys among made-up prose.
-    texts = [f"{sentence(rng, 30)} password={rng.getrandbits(64):016x}zQ {sentence(rng, 30)}" for _ in range(150)] + [sentence(rng, 60) for _ in range(100)]
+    texts = [f"{sentence(rng, 30)} token = \"{rng.getrandbits(128):032x}\" {sentence(rng, 30)}" for _ in range(150)]
     tagger = secret_spans.SecretTagger()
-    tagger.fit(texts)
-    hidden = f"{sentence(rng, 30)} passphrase = {rng.getrandbits(64):016x}zQ {sentence(rng, 9)}"
-    assert any(a <= hidden.index("zQ") < b for a, b in tagger.spans(hidden))
-    assert tagger.spans("") == [] and sum(map(len, map(tagger.spans, texts[150:]))) == 0
-    for text in (*texts[:40], hidden):
-        shapes = tagger.shapes(secret_spans.TOKEN.findall(text))
-        labels = tagger._viterbi(tagger.emissions(shapes, secret_spans.file_kind(text)))
-        assert (labels == secret_spans.BEGIN).sum() == len(tagger.spans(text))
+    tagger.fit([row for i, t in enumerate([*texts, *(sentence(rng, 60) for _ in range(150))]) for row in secret_spans.examples(t, i, settings)])
+    return tagger, rng
+
+
+def test_tagger_finds_secrets_in_settings_it_never_saw():
+    unseen = ("PRIVATE_KEY=*", "export DB_PWD='*'", "my password is *", "aws_secret_access_key = *")
+    tagger, rng = fitted_tagger(tuple(s for s in secret_spans.SETTINGS if s not in unseen))
+    found = []
+    for setting in unseen * 25:
+        value = secret_spans.disguised("9c8b45435718dcc700c1", rng)
+        text = f"{sentence(rng, 9)} {setting.replace('*', value)} {sentence(rng, 9)}"
+        assert not any(kind == "assign" for _, kind, _ in secret_spans.pattern_spans(text))
+        found.append(any(a <= text.index(value) < b for a, b in tagger.spans(text)))
+    assert np.mean(found) > 0.8
+    clean = [sentence(rng, 80) for _ in range(200)] + ["the password is required", "https://site.example/watch?v=dQw4w9WgXcQ", "", "auth in 2024: 17 | 18"]
+    assert [tagger.spans(t) for t in clean] == [[]] * len(clean)
+
+
+def test_best_labels_match_all_label_sequences():
+    tagger, rng = fitted_tagger(secret_spans.SETTINGS)
+    tagged = 0
+    for setting in secret_spans.SETTINGS * 3:
+        text = setting.replace("*", secret_spans.disguised("9c8b45435718dcc700c1", rng))
+        scores = tagger.emissions(text)
+        if len(scores) > 9:
+            continue
+        totals = {}
+        for labels in itertools.product(range(3), repeat=len(scores)):
+            steps = zip((secret_spans.OUTSIDE, *labels), (*labels, secret_spans.OUTSIDE))
+            totals[labels] = sum(scores[i, k] for i, k in enumerate(labels)) + sum(tagger.move[a, b] for a, b in steps)
+        best = tuple(tagger.labels(text).tolist())
+        assert abs(totals[best] - max(totals.values())) < 1e-9
+        tagged += any(best)
+    assert tagged > 5
 
 
 def test_secret_arrays(spark):
     df = spark.createDataFrame([(None,), ("token: abcdef12",)], "text string")
     got = df.select(secret_spans.find_secrets(F.col("text"), secret_spans.train(df)).alias("s")).collect()
     assert got[0].s == [] and [(x.kind, x.start, x.end) for x in got[1].s] == [("assign", 0, 15)]
+
+
+def test_training_sample_of_odd_texts(spark):
+    # A made-up key in a text that fills most rows, a very long text, empty and null ones.
+    rows = [("token = " + "0af3" * 8,)] * 300 + [("word " * 200_000,), ("",), (None,), (" \n",)]
+    tagger = secret_spans.train(spark.createDataFrame(rows, "text string"))
+    assert tagger.spans("word " * 50) == [] and tagger.spans("") == []
+    assert secret_spans.train(spark.createDataFrame([], "text string")).spans("PRIVATE_KEY=aZ81kd93LmQ0") == []
