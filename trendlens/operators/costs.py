@@ -6,6 +6,8 @@ Amounts stay exact decimals end to end; sums of ``decimal(28,10)`` widen to
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +87,60 @@ def cost_by_dimension(items: DataFrame, dims=("region",), granularity: str = "mo
     return items.groupBy(*keys).agg(*aggs)
 
 
+def cost_spike_days(items: DataFrame, days: int = 30, times: int = 3) -> DataFrame:
+    """Days on which a service cost more than ``times`` its daily average of the ``days`` before.
+
+    Days without cost count as zero in the average, so a service that had none
+    is reported on its first day. The first ``days`` of the data are not judged.
+    A window holds one service's daily sums, not its lines.
+    """
+    kept = filter_costs(items)
+    # 34 digits leave room for the exact multiplication below.
+    cost = F.coalesce(F.sum("amount"), F.lit(0)).cast(T.DecimalType(34, 10))
+    daily = kept.groupBy("usage_date", "service", "unit").agg(cost.alias("amount"))
+    before = Window.partitionBy("service", "unit").orderBy(F.unix_date("usage_date")).rangeBetween(-days, -1)
+    prior = F.coalesce(F.sum("amount").over(before), F.lit(0)).cast(T.DecimalType(38, 10))
+    start = kept.agg(F.min("usage_date")).scalar()
+    above = F.col("amount") * F.lit(Decimal(days)) > F.col("prior_amount").cast(T.DecimalType(34, 10)) * F.lit(Decimal(times))
+    judged = daily.withColumn("prior_amount", prior).where(F.col("usage_date") >= F.date_add(start, days))
+    return judged.where((F.col("amount") > 0) & above).select(
+        "usage_date", "service", "unit", F.col("amount").cast(T.DecimalType(38, 10)).alias("amount"), "prior_amount"
+    )
+
+
+def cost_statements(reports: DataFrame) -> DataFrame:
+    """What each saved cost response states about each of its periods, groups and metrics still nested."""
+    doc = reports.select("report_id", "requested_at", F.from_json("body", COST_REPORT_SCHEMA).alias("doc"))
+    group_by = F.coalesce(F.array_join("doc.GroupDefinitions.Key", "|"), F.lit(""))
+    periods = doc.select("report_id", "requested_at", group_by.alias("group_by"), F.inline("doc.ResultsByTime"))
+    return periods.select(
+        F.to_date("TimePeriod.Start").alias("period_start"),
+        F.to_date("TimePeriod.End").alias("period_end"),
+        "group_by",
+        "requested_at",
+        "report_id",
+        F.col("Estimated").alias("estimated"),
+        F.col("Groups").alias("groups"),
+    )
+
+
+def current_costs(statements: DataFrame) -> DataFrame:
+    """The latest known cost of each period: one row per group and metric of the response requested last.
+
+    That response counts whole: a group it lacks is gone, even if older ones have
+    it. Statements may be in any order and repeated.
+    """
+    key = ["period_start", "period_end", "group_by"]
+    # Only names and times are compared; the nested groups of outdated statements are never moved.
+    last = statements.groupBy(*key).agg(F.max(F.struct("requested_at", "report_id")).alias("last"))
+    same = [statements[c].eqNullSafe(last[c]) for c in key]
+    kept = statements.join(last, [*same, F.struct("requested_at", "report_id") == F.col("last")], "left_semi")
+    groups = kept.dropDuplicates([*key, "report_id"]).select(*key, "report_id", "estimated", F.inline("groups"))
+    metrics = groups.select(*key, "report_id", "estimated", F.array_join("Keys", "|").alias("group_key"), F.explode("Metrics").alias("metric", "m"))
+    amount = F.col("m.Amount").try_cast(AMOUNT_TYPE).alias("amount")
+    return metrics.select(*key, "group_key", "metric", amount, F.col("m.Unit").alias("unit"), "estimated", "report_id")
+
+
 def flatten_cost_reports(reports: DataFrame, body: str = "body", keep=("report_id",)) -> DataFrame:
     """One row per (report, period, group, metric) of saved cost responses.
 

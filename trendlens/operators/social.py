@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions import clean_hashtags, post_time, reactions
+from trendlens.functions import clean_hashtags, post_time, reactions, window_end
 from trendlens.operators.cleaning import dedupe_first
 from trendlens.session import run_dir
 from trendlens.sources.sinks import write_table
@@ -61,6 +61,35 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_histories(posts: DataFrame) -> DataFrame:
+    """One row per tag: when and by whom it was first used, its posts and authors, and the hour it peaked in.
+
+    Only the first copy of each post counts, and only if it has a time; a tag
+    counts once per post. Tags are totalled by hour and by author first, so a tag
+    that fills a third of all posts reaches its last step as few rows.
+    """
+    first = dedupe_first(posts.select("row_seq", "Tweet_Id", "Username", "hashtag", post_time().alias("at"))).where("at IS NOT NULL")
+    uses = first.select(
+        "row_seq", "Username", "at", F.explode(F.array_distinct(clean_hashtags("hashtag", trim=True, drop_empty=True))).alias("hashtag")
+    )
+    hourly = uses.groupBy("hashtag", window_end("at", "1 hour").alias("ends")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "row_seq", "Username")).alias("start")
+    )
+    tags = hourly.groupBy("hashtag").agg(
+        F.min("start").alias("start"), F.sum("n").alias("posts"), F.min(F.struct((-F.col("n")).alias("less"), "ends")).alias("peak")
+    )
+    authors = uses.select("hashtag", "Username").distinct().groupBy("hashtag").agg(F.count("Username").alias("authors"))
+    return tags.join(authors, "hashtag").select(
+        "hashtag",
+        F.col("start.at").alias("first_time"),
+        F.col("start.Username").alias("first_username"),
+        "posts",
+        "authors",
+        F.col("peak.ends").alias("peak_window_end"),
+        (-F.col("peak.less")).alias("peak_posts"),
+    )
+
+
 def mention_influence(posts: DataFrame) -> DataFrame:
     """Every author and mentioned user with the number of users who mention them and their PageRank score.
 

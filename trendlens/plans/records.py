@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import trends
+from trendlens.operators import shards, trends
+from trendlens.plans.sql_parts import hour_end
 from trendlens.session import run_dir, use_utc
 from trendlens.sources import records as rec
 from trendlens.sources.sinks import write_table
@@ -103,3 +104,22 @@ def trending_hashtags_from_records(spark: SparkSession, folder: str) -> DataFram
     good = decode_post_records(spark, folder).where(F.col("reject_reason").isNull())
     hourly = trends.hashtag_counts_per_window(good, ts="event_time", trim=True, drop_empty=True)
     return trends.trending_hashtags(hourly, k=5)
+
+
+def shard_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load of each shard per hour, to choose the number of shards and the partition key."""
+    return shards.shard_load(_records(spark, folder))
+
+
+SHARD_LOAD_JOB_SQL = f"""
+WITH r AS (
+  SELECT shard_id, {hour_end('arrival_time')} AS period_end, epoch_us(arrival_time) // 1000000 AS sec, partition_key, octet_length(data) AS size
+  FROM post_records
+  QUALIFY row_number() OVER (PARTITION BY shard_id, sequence_number ORDER BY read_time, arrival_time, partition_key, data) = 1),
+secs AS (SELECT shard_id, period_end, count(*) AS n, sum(size) AS b FROM r GROUP BY shard_id, period_end, sec),
+keys AS (SELECT shard_id, period_end, partition_key, sum(size) AS b FROM r GROUP BY shard_id, period_end, partition_key
+         QUALIFY row_number() OVER (PARTITION BY shard_id, period_end ORDER BY b DESC, partition_key) = 1)
+SELECT shard_id, period_end, CAST(sum(n) AS BIGINT) AS records, CAST(sum(s.b) AS BIGINT) AS bytes, max(n) AS peak_records,
+  CAST(max(s.b) AS BIGINT) AS peak_bytes, any_value(partition_key) AS top_key, CAST(any_value(k.b) AS BIGINT) AS top_key_bytes
+FROM secs s JOIN keys k USING (shard_id, period_end) GROUP BY ALL
+"""

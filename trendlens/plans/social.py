@@ -88,6 +88,23 @@ FROM pairs JOIN uses a ON a.tag = tag_a JOIN uses b ON b.tag = tag_b
 """
 
 
+def hashtag_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Who started each tag and when, how many authors took it up, and when it peaked."""
+    use_utc(spark)
+    return social.hashtag_histories(read_table(spark, folder, "posts"))
+
+
+HASHTAG_HISTORIES_SQL = f"""
+WITH p AS (SELECT *, {POST_TIME_UTC} AS ts FROM posts QUALIFY row_number() OVER (PARTITION BY Tweet_Id ORDER BY row_seq) = 1),
+tags AS (SELECT DISTINCT row_seq, Username, ts, unnest({CLEAN_TAGS}) AS tag FROM p WHERE hashtag IS NOT NULL AND ts IS NOT NULL),
+hours AS (SELECT tag, {hour_end('ts')} AS ends, count(*) AS n FROM tags GROUP BY ALL),
+peaks AS (SELECT * FROM hours QUALIFY row_number() OVER (PARTITION BY tag ORDER BY n DESC, ends) = 1)
+SELECT tag AS hashtag, min(ts) AS first_time, first(Username ORDER BY ts, row_seq) AS first_username,
+  count(*) AS posts, count(DISTINCT Username) AS authors, any_value(ends) AS peak_window_end, any_value(n) AS peak_posts
+FROM tags JOIN peaks USING (tag) GROUP BY tag
+"""
+
+
 def mention_influence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's influence by who mentions them, written as a table."""
     use_utc(spark)
