@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from trendlens.sources.csv import read_posts_csv
+from trendlens.sources.csv import _blocks, _lines, _records, _with_offsets, read_posts_csv
 
 
 @pytest.fixture()
@@ -47,3 +47,24 @@ def test_an_empty_folder_line_or_file(spark, scratch):
     assert [(r.row_seq, r.Tweet_Id, r.Text) for r in rows.collect()] == [(0, "1", "x"), (2, "2", "y")]
     assert read_posts_csv(spark, f"{scratch}/a.csv").count() == 0
     assert rows.where(F.col("Username").isNotNull()).count() == 0
+
+
+def test_records_on_one_line_are_neither_moved_nor_sorted(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write('Tweet_Id,Text\n1,x\n2,"two\nlines"\n3,"y, z"\n4,"\n\n"\n')
+    rows = read_posts_csv(spark, scratch)
+    assert [(r.row_seq, r.Text) for r in rows.orderBy("row_seq").collect()] == [(0, "x"), (1, "two\nlines"), (2, "y, z"), (3, "\n\n")]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(header" in plan
+
+
+def test_other_blocks_than_those_counted_are_an_error(spark, scratch, small_blocks):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write("Tweet_Id,Text\n" + "1,some text\n" * 200)
+    counted = spark.createDataFrame(_with_offsets(_blocks(_lines(spark, scratch))).collect())
+    assert _records(_lines(spark, scratch), counted).count() == 200
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        spark.conf.set(name, "700")
+    with pytest.raises(Exception, match="split differently"):
+        _records(_lines(spark, scratch), counted).collect()

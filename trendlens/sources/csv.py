post_csv_ingest_job: pass on one-line CSV records as they are read

Symptom: reading CSV files of posts moved all their text between tasks and sorted it by file block, so each task held a whole block several times and spilled when memory ran short.
Evidence: on 652,800 posts the profiler shows 314 MB shuffled and up to 138 MB held by one task, in the stage with the window and the gathering of lines.
Fix: lines are counted while they are read, which gives each record its position; only the lines of records with line breaks inside are dealt out, by record, and put together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 913 s, shuffle 3.18 -> 1.75 GB, spill 0.57 -> 0.00 GB, read 11.41 -> 11.40 GB, longest task 95 -> 14 s, peak JVM execution memory of a task 705 -> 176 MB; at 6 GB of input CPU 7463 -> 4183 s, shuffle 19.13 -> 10.55 GB, spill 4.29 -> 0.00 GB, read 68.63 -> 68.58 GB, longest task 128 -> 13 s, peak JVM execution memory of a task 805 -> 176 MB; with hot keys, at 1 GB of input CPU 1359 -> 841 s, shuffle 3.17 -> 1.75 GB, spill 0.10 -> 0.00 GB, read 11.39 -> 11.39 GB, longest task 62 -> 13 s, peak JVM execution memory of a task 453 -> 176 MB.

@@ -20,15 +20,8 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 # How one record's text is read; the header and line breaks are dealt with before.
 RECORD_OPTIONS = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "multiLine")}
 
-#: A run of a file that one task reads, as the scan splits it.
-BLOCK = ["file", "start", "length"]
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its block and ``at``, which counts the lines of a block up by one."""
-    place = [F.col(f"_metadata.{c}") for c in ("file_path", "file_block_start", "file_block_length")]
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(*(c.alias(n) for c, n in zip(place, BLOCK)), F.monotonically_increasing_id().alias("at"), "value")
+#: A run of a file that one task reads, as the scan splits it, and the number of that task.
+BLOCK = ["file", "start", "length", "task"]
 
 
 def _odd_quotes() -> Column:
@@ -36,6 +29,33 @@ def _odd_quotes() -> Column:
     return (F.char_length("value") - F.char_length(F.replace("value", F.lit('"')))) % 2 == 1
 
 
+def _with_count(lines: DataFrame, met: Column, into: str) -> DataFrame:
+    """Adds ``into``: how many lines that meet the condition the task has read before.
+
+    Such lines come twice for a moment, which puts the running number of all
+    later lines ahead of ``at``. So lines are counted while they are read, and
+    none has to be moved, sorted or kept for it.
+    """
+    copies = F.explode(F.when(met, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1))))
+    twice = lines.withColumn("copy", copies).withColumn(into, F.monotonically_increasing_id() - F.col("at"))
+    return twice.where("copy = 1").drop("copy")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its block and what its task has read before it.
+
+    ``at`` counts the lines of a task up by one, ``switches`` those with an odd
+    number of quotes, each of which switches between outside and inside quotes.
+    So the lines of a block that begin a record are either those with an even
+    number of switches before them or the others; ``even`` and ``uneven`` count both.
+    """
+    place = [F.col(f"_metadata.{c}") for c in ("file_path", "file_block_start", "file_block_length")]
+    block = [c.alias(n) for c, n in zip([*place, F.spark_partition_id()], BLOCK)]
+    lines = spark.read.option("lineSep", "\n").text(path).select(*block, F.monotonically_increasing_id().alias("at"), "value")
+    counted = _with_count(_with_count(lines, _odd_quotes(), "switches"), F.col("switches") % 2 == 0, "even")
+    return counted.withColumn("uneven", F.col("at") - F.col("even"))
+
+
 def _record_starts(odd: Column, first: Column, lines: Column) -> Column:
     """How many of a block's lines begin a record, by whether the block begins outside (``out``) or inside quotes (``in``).
 
@@ -56,7 +76,7 @@ def _record_starts(odd: Column, first: Column, lines: Column) -> Column:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """For each block: where its first record begins, the block that holds the record running into it, and the records before it.
+    """For each block: which of its lines begin a record, how many do, and how their count becomes the position in the file.
 
     A line break ends a record if an even number of quotes stands before it in
     the file. Only the lines with an odd number of quotes are gathered, and the
@@ -64,19 +84,23 @@ def _blocks(lines: DataFrame) -> DataFrame:
     """
     odd = F.array_sort(F.collect_list(F.when(_odd_quotes(), F.col("at"))))
     found = lines.groupBy(*BLOCK).agg(
-        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"), odd.alias("odd"), F.min_by("value", "at").alias("header")
+        F.min("at").alias("first"),
+        F.count(F.lit(1)).alias("lines"),
+        odd.alias("odd"),
+        F.min_by("value", "at").alias("header"),
+        *(F.min(c).alias(c) for c in ("switches", "even", "uneven")),
     )
     found = found.withColumn("starts", _record_starts(F.col("odd"), F.col("first"), F.col("lines")))
     file = Window.partitionBy("file").orderBy("start")
     earlier = file.rowsBetween(Window.unboundedPreceding, -1)
-    inside = F.coalesce(F.sum(F.size("odd")).over(earlier), F.lit(0)) % 2 == 1
-    found = found.withColumn("inside", inside).withColumn("records", F.when(F.col("inside"), F.col("starts.in")).otherwise(F.col("starts.out")))
-    first = F.when(F.col("records") > 0, F.when(F.col("inside"), F.get("odd", F.lit(0)) + 1).otherwise(F.col("first")))
+    switched = F.coalesce(F.sum(F.size("odd")).over(earlier), F.lit(0))
+    found = found.withColumn("inside", switched % 2 == 1).withColumn("records", F.when(F.col("inside"), F.col("starts.in")).otherwise(F.col("starts.out")))
+    found = found.withColumn("evenly", (F.col("switches") % 2 == 1) == F.col("inside"))
+    counted = F.when(F.col("evenly"), F.col("even")).otherwise(F.col("uneven"))
     return found.select(
         *BLOCK,
-        first.alias("first"),
-        F.last(F.when(F.col("records") > 0, F.col("start")), ignorenulls=True).over(earlier).alias("runs_in"),
-        F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("before"),
+        "evenly",
+        (F.coalesce(F.sum("records").over(earlier), F.lit(0)) - counted).alias("ahead"),
         "records",
         F.first("header").over(file).alias("header"),
     )
@@ -92,23 +116,22 @@ def _with_offsets(blocks: DataFrame) -> DataFrame:
 def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """header, row_seq and text of every record but the headers.
 
-    Lines that end a record begun in an earlier block go to that block's rows.
-    So the text is dealt out once, by block, and every part begins with a record.
+    A record on one line, as most are, is passed on as it is read. Only the
+    lines of longer records are dealt out, by record, to be put together.
     """
     found = lines.join(blocks.withColumn("known", F.lit(True)), BLOCK, "left")
-    checked = F.when(F.col("known").isNull(), F.raise_error(F.lit("the files were split differently while they were read"))).otherwise(F.col("start"))
-    begun = F.coalesce(F.col("at") >= F.col("first"), F.lit(False))
-    home = found.withColumn("home", F.when(begun, checked).otherwise(F.coalesce("runs_in", checked)))
-    order = Window.partitionBy("file", "home").orderBy("start", "at")
-    inside = F.coalesce(F.sum(_odd_quotes().cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    counted = home.withColumn("begins", (inside == 0).cast("int")).withColumn("number", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    whole = counted.groupBy("file", "home", "number").agg(
-        F.array_sort(F.collect_list(F.struct("start", "at", "value"))).alias("parts"),
-        F.min_by(F.struct("header", "offset", "before"), F.struct("start", "at")).alias("block"),
-    )
-    text = F.array_join(F.transform("parts", lambda part: part["value"]), "\n")
-    at = F.col("block.before") + F.col("number") - 1
-    return whole.where(at > 0).select("block.header", (F.col("block.offset") + at - 1).alias("row_seq"), F.regexp_replace(text, "\r$", "").alias("text"))
+    begins = (F.col("switches") % 2 == 0) == F.col("evenly")
+    earlier = F.when(F.col("evenly"), F.col("even")).otherwise(F.col("uneven")) + F.col("ahead")
+    # The header is record 0 of its file; a line that begins no record belongs to the one before.
+    number = earlier - F.when(begins, 0).otherwise(1)
+    checked = F.when(F.col("known").isNull(), F.raise_error(F.lit("the files were split differently while they were read"))).otherwise(number)
+    whole = F.coalesce(begins, F.lit(False)) & ~_odd_quotes()
+    numbered = found.select("header", "offset", "start", "at", "value", checked.alias("number"), whole.alias("whole"))
+    posts = numbered.where("number > 0").withColumn("row_seq", F.col("offset") + F.col("number") - 1)
+    parts = F.array_sort(F.collect_list(F.struct("start", "at", "value")))
+    joined = posts.where("NOT whole").groupBy("header", "row_seq").agg(F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value"))
+    records = posts.where("whole").select("header", "row_seq", "value").unionByName(joined)
+    return records.select("header", "row_seq", F.regexp_replace("value", "\r$", "").alias("text"))
 
 
 def _typed(names: list[str]) -> Column:
