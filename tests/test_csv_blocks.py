@@ -57,6 +57,7 @@ def test_records_on_one_line_are_neither_moved_nor_sorted(spark, scratch):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(header" in plan
+    assert plan.count("from_csv(") == plan.count("FileScan text") == 2  # a record is parsed once, not for each column
 
 
 def test_other_blocks_than_those_counted_are_an_error(spark, scratch, small_blocks):

@@ -134,10 +134,14 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     return records.select("header", "row_seq", F.regexp_replace("value", "\r$", "").alias("text"))
 
 
-def _typed(names: list[str]) -> Column:
-    """The post columns of a record whose fields are ``names``."""
+def _fields(names: list[str]) -> Column:
+    """The fields of a record, as text."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    fields = F.from_csv("text", schema.toDDL(), RECORD_OPTIONS)
+    return F.from_csv("text", schema.toDDL(), RECORD_OPTIONS)
+
+
+def _typed(fields: Column, names: list[str]) -> Column:
+    """The post columns of a record whose fields are ``names``."""
     typed = []
     for name, kind in POST_FIELDS:
         if name not in names:
@@ -170,16 +174,21 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     first pass counts quotes by block, which tells where records begin.
     """
     lines = _lines(spark, path)
-    counted = run_dir(spark, "csv_blocks")
-    write_table(_with_offsets(_blocks(lines)), counted)
-    blocks = spark.read.parquet(counted)
+    counted, placed = run_dir(spark, "csv_blocks"), run_dir(spark, "csv_blocks")
+    write_table(_blocks(lines), counted)
+    write_table(_with_offsets(spark.read.parquet(counted)), placed)  # stored first, as it reads the blocks twice
+    blocks = spark.read.parquet(placed)
     headers = [row.header for row in blocks.select("header").distinct().collect()]  # a few layouts, however many files
+    layouts = {f"fields_{i}": (F.col("header") == header, _field_names(header)) for i, header in enumerate(headers)}
+    # The fields are columns of their own, so that a record is parsed once and not for each post column.
+    parsed = [F.when(own, _fields(names)).alias(fields) for fields, (own, names) in layouts.items()]
     post = F.lit(None)
-    for header in headers:
-        post = F.when(F.col("header") == header, _typed(_field_names(header))).otherwise(post)
+    for fields, (own, names) in layouts.items():
+        post = F.when(own, _typed(F.col(fields), names)).otherwise(post)
     if not headers:
         post = F.struct(*(F.lit(None).cast(kind).alias(name) for name, kind in POST_FIELDS))
-    return _records(lines, blocks).where(F.col("text") != "").select("row_seq", post.alias("post")).select("row_seq", "post.*")
+    records = _records(lines, blocks).where(F.col("text") != "").select("header", "row_seq", *parsed)
+    return records.select("row_seq", post.alias("post")).select("row_seq", "post.*")
 
 
 def ingest_posts_csv(spark: SparkSession, csv_path: str, table_path: str) -> int:
