op2_multiset_fingerprints: find pieces and count their hash bits in fewer steps

Symptom: fingerprints of texts took over a thousand CPU seconds a GB, nearly all of it in the two stages that compute them.
Evidence: on the 0.1 GB tables the profiler (quick runs) shows 1386 CPU seconds a GB, 131 of 141 CPU seconds in those stages. Finding the pieces tried every kind of ending at each character, and each piece's hashes were added up 42 times in wide counters.
Fix: the pattern passes over characters that can't end a piece in one go. Hash bits are first counted over up to 127 pieces in narrow counters, which takes 14 sums instead of 42, and then added to the wide ones. Pieces and fingerprints stay the same.
Effect: at 0.6 GB of input CPU 1220 -> 675 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 27 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 10732 -> 4778 s, shuffle 9.89 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 625 -> 414 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,14 @@ MODULUS = (1 << 62) - 1
 SEEDS, SHIFTS, LANE = 2, 21, (1 << 20) - 1
 UNIT = 1 | 1 << 21 | 1 << 42
 LANES = LANE * UNIT
+#: While few pieces are added, 7-bit lanes do, so that a word has nine; three of them become the lanes above.
+FEW, NARROW = 127, sum(1 << at for at in range(0, 63, 7))
 #: A piece of a paragraph ends after a word that ends in one of these characters, about every 25 characters,
 #: or after a clause in scripts without spaces. So an edit changes only the pieces it touches.
-PIECE = r"[^\n]+?(?:[dly0-2.,;:!?](?= )|[。，、；：！？]|(?=\n)|\z)"
+WORD_ENDS, CLAUSE_ENDS = "dly012.,;:!?", "。，、；：！？"
+#: Most characters can't end a piece. Java's matcher passes over a run of them fastest if they are listed one by one.
+PLAIN = re.escape("".join(c for c in map(chr, range(32, 127)) if c not in WORD_ENDS))
+PIECE = rf"[^\n](?:[{PLAIN}]++|[{WORD_ENDS}](?! )|[^\n{WORD_ENDS}{CLAUSE_ENDS}])*+(?:[{WORD_ENDS}]|[{CLAUSE_ENDS}])?+"
 WORDS = 1 + EXACT + SEEDS * SHIFTS
 
 
@@ -22,6 +29,27 @@ def _sum(values: Column, term, keep: int) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (total + term(x)).bitwiseAND(F.lit(keep)))
 
 
+def _runs(hashes: Column) -> Column:
+    """The hashes in arrays of FEW, the last one shorter."""
+
+    def cut(every: Column) -> Column:
+        last = F.size(every) - 1
+        run = lambda at: F.transform(F.sequence(at, F.least(at + FEW - 1, last)), lambda i: F.get(every, i))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(FEW)), run)
+
+    # As the only element of an array they are worked out once, also where a filter on the fingerprint repeats this expression.
+    return F.flatten(F.transform(F.filter(F.array(hashes), lambda every: F.size(every) > 0), cut))
+
+
+def _hashed_again(seed: int):
+    return lambda hashes: F.transform(hashes, lambda h: F.xxhash64(F.lit(seed), h))
+
+
+def _few_counts(by: int):
+    """For at most FEW hashes: how many have bit ``by`` set, and each seventh bit after it."""
+    return lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftright(h, by).bitwiseAND(F.lit(NARROW)))
+
+
 def with_vector(docs: DataFrame, text: str, into: str) -> DataFrame:
     """``docs`` with ``into``: the fingerprint of column ``text`` as an array of WORDS longs.
 
@@ -32,19 +60,24 @@ def with_vector(docs: DataFrame, text: str, into: str) -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     pieces = F.regexp_extract_all(whole, F.lit(PIECE), F.lit(0))
     cut = docs.withColumn("_paragraphs", F.split(whole, "\n")).withColumn("_pieces", F.transform(pieces, lambda p: F.xxhash64(p)))
+    cut = cut.withColumn("_runs0", _runs(F.col("_pieces")))
     for seed in range(1, SEEDS):
-        cut = cut.withColumn(f"_pieces{seed}", F.transform("_pieces", lambda h: F.xxhash64(F.lit(seed), h)))
+        cut = cut.withColumn(f"_runs{seed}", F.transform("_runs0", _hashed_again(seed)))
+    # Columns of their own, as three words of wide lanes are made from each.
+    few = {f"_few{seed}_{by}": F.transform(f"_runs{seed}", _few_counts(by)) for seed in range(SEEDS) for by in range(7)}
+    counted = cut.withColumns(few)
     exact = [
         _sum(F.col("_paragraphs"), lambda p, seed=seed: F.xxhash64(F.lit(seed), p).bitwiseAND(F.lit(MODULUS)), MODULUS)
         for seed in range(EXACT)
     ]
     lanes = [
-        _sum(F.col(pieces), lambda h, by=by: F.shiftright(h, by).bitwiseAND(F.lit(UNIT)), LANES)
-        for pieces in ["_pieces", *(f"_pieces{seed}" for seed in range(1, SEEDS))]
+        _sum(F.col(f"_few{seed}_{by % 7}"), lambda few, by=by: F.shiftright(few, by - by % 7).bitwiseAND(F.lit(FEW * UNIT)), LANES)
+        for seed in range(SEEDS)
         for by in range(SHIFTS)
     ]
     size = F.size("_pieces").cast("long").bitwiseAND(F.lit(LANE))
-    return cut.withColumn(into, F.array(size, *exact, *lanes)).drop("_paragraphs", "_pieces", *(f"_pieces{s}" for s in range(1, SEEDS)))
+    made = counted.withColumn(into, F.array(size, *exact, *lanes))
+    return made.drop("_paragraphs", "_pieces", *(f"_runs{seed}" for seed in range(SEEDS)), *few)
 
 
 def _keeps() -> Column:
